@@ -45,7 +45,8 @@ from tripcarbon.plans.fleets import (
 )
 from tripcarbon.plans.pipeline import EmissionsPipeline, clean_summary
 from tripcarbon.plans.warehouse import warehouse_for
-from tripcarbon.sources.deliveries import schema_drift, stack_deliveries
+from tripcarbon.sources.deliveries import read_monthly_files, schema_drift, stack_deliveries
+from tripcarbon.sources.lookup import read_lookup_csv
 from tripcarbon.sources.tables import StageTables
 
 MULTI_YEAR = CleaningRules(first_year=2015, last_year=2024)
@@ -579,3 +580,29 @@ def avg_speed_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Mean speed per fleet and pickup hour over trips with a positive duration."""
     return reports.avg_speed_by_hour(warehouse_for(spark, folder).trips())
 
+
+
+# ---- jobs that take a prepared input ---------------------------------------------------
+
+
+def co2_not_null_test(spark: SparkSession, folder: str, lookup: DataFrame) -> DataFrame:
+    """Per fleet: enriched ``rows``, ``failures`` with NULL CO2 and ``passed``, enriching with ``lookup``."""
+    pipeline = EmissionsPipeline(spark, StageTables.fresh(spark, "not-null"))
+    pipeline.load({f.name: read_fleet_raw(spark, folder, f) for f in FLEETS})
+    pipeline.clean()
+    pipeline.enrich(lookup)
+    trips = pipeline.enriched()
+    return quality.not_null_failures(trips, "trip_co2_kgs", ["vehicle_type"]).select(
+        "vehicle_type", "rows", "failures", (F.col("failures") == 0).alias("passed")
+    )
+
+
+def load_lookup(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Read the lookup CSV with declared types into a ``vehicle_emissions`` table; returns the table."""
+    stages = StageTables.fresh(spark, "lookup")
+    return stages.replace("vehicle_emissions", read_lookup_csv(spark, csv_path))
+
+
+def scan_monthly(spark: SparkSession, folder: str, fleet: str = "yellow", year: int = 2024) -> DataFrame:
+    """A fleet's twelve monthly files of one year from ``folder``; fails when a month is missing."""
+    return read_monthly_files(spark, folder, fleet, year)
