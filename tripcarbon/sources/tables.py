@@ -29,9 +29,7 @@ def shared_root(spark: SparkSession) -> str:
     Raises when it is not set: intermediate tables must never go to a
     machine-local folder on a cluster.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None
-    )
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for stage tables")
     return root.rstrip("/")
