@@ -36,17 +36,26 @@ def _norm(v, digits: int):
     return v
 
 
-def as_multiset(rows, digits: int = 10) -> Counter:
-    return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
-def assert_same(spark_df, folder: str, sql: str, digits: int = 10) -> None:
-    """Same column names and the same rows (order ignored, floats to ``digits`` significant digits)."""
+def _key(row: tuple) -> tuple:
+    return tuple((0, "") if v is None else (1, str(_norm(v, 6))) for v in row)
+
+
+def assert_same(spark_df, folder: str, sql: str) -> None:
+    """Same column names and the same rows, order ignored; floats equal to 1e-9 relative."""
     cols, want = duckdb_rows(folder, sql)
-    got = [tuple(r) for r in spark_df.collect()]
+    got = [tuple(_norm(v, 17) for v in r) for r in spark_df.collect()]
+    want = [tuple(_norm(v, 17) for v in r) for r in want]
     assert [c.lower() for c in spark_df.columns] == [c.lower() for c in cols], (spark_df.columns, cols)
-    a, b = as_multiset(got, digits), as_multiset(want, digits)
-    if a != b:
-        missing = list((b - a).items())[:5]
-        extra = list((a - b).items())[:5]
-        raise AssertionError(f"{len(got)} rows vs {len(want)} expected; missing {missing}; extra {extra}")
+    assert len(got) == len(want), f"{len(got)} rows vs {len(want)} expected"
+    got.sort(key=_key)
+    want.sort(key=_key)
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
+    assert not bad, f"{len(bad)} rows differ, e.g. {bad[:3]}"
