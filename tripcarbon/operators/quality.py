@@ -143,13 +143,15 @@ def _canonical(df: DataFrame) -> list[Column]:
     return out
 
 
-def approx_distinct_rows(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_rows(df: DataFrame, rsd: float = 0.02) -> DataFrame:
     """One row: ``raw_rows`` (exact) and ``distinct_estimate`` of distinct whole rows.
 
     HyperLogLog++ over a 64-bit hash of the whole row, in one scan with no
     shuffle of rows: each task keeps a fixed-size sketch, so repeats cannot
-    inflate the estimate and memory does not grow with the data. NULLs are
-    equal to NULLs, NaNs to NaNs and 0.0 to -0.0, as in deduplication.
+    inflate the estimate and memory does not grow with the data. The
+    default relative standard deviation of 2% keeps the estimate within 5%
+    of the exact count with high probability. NULLs are equal to NULLs,
+    NaNs to NaNs and 0.0 to -0.0, as in deduplication.
     """
     row_hash = F.xxhash64(*_canonical(df))
     return df.agg(

@@ -81,15 +81,13 @@ def load_trips(spark: SparkSession, folder: str) -> DataFrame:
 def clean_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Clean each fleet into a clean table; counts before and after and the four leftover checks."""
     pipeline = EmissionsPipeline(spark, StageTables.fresh(spark, "clean"))
-    pipeline.load({f.name: read_fleet_raw(spark, folder, f) for f in FLEETS})
-    return pipeline.clean()
+    return pipeline.clean({f.name: read_fleet_raw(spark, folder, f) for f in FLEETS})
 
 
 def enrich_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Every clean trip of both fleets with CO2 (scalar factor), speed and calendar parts (weeks 0-52)."""
     pipeline = EmissionsPipeline(spark, StageTables.fresh(spark, "enrich"))
-    pipeline.load({f.name: read_fleet_raw(spark, folder, f) for f in FLEETS})
-    pipeline.clean()
+    pipeline.clean({f.name: read_fleet_raw(spark, folder, f) for f in FLEETS})
     pipeline.enrich(read_lookup(spark, folder))
     return pipeline.enriched()
 
@@ -97,8 +95,7 @@ def enrich_trips(spark: SparkSession, folder: str) -> DataFrame:
 def enrich_trips_joined(spark: SparkSession, folder: str) -> DataFrame:
     """Clean trips paired with matching lookup rows, with CO2, speed and calendar parts (ISO weeks)."""
     pipeline = EmissionsPipeline(spark, StageTables.fresh(spark, "enrich-joined"), week_base=1, joined=True)
-    pipeline.load({f.name: read_fleet_raw(spark, folder, f) for f in FLEETS})
-    pipeline.clean()
+    pipeline.clean({f.name: read_fleet_raw(spark, folder, f) for f in FLEETS})
     pipeline.enrich(read_lookup(spark, folder))
     return pipeline.enriched()
 
@@ -227,8 +224,7 @@ def table_exists(spark: SparkSession, folder: str) -> DataFrame:
     """Which of yellow_transformed and green_transformed exist after enriching yellow only."""
     stages = StageTables.fresh(spark, "catalog")
     pipeline = EmissionsPipeline(spark, stages, fleets=(YELLOW,))
-    pipeline.load({YELLOW.name: read_fleet_raw(spark, folder, YELLOW)})
-    pipeline.clean()
+    pipeline.clean({YELLOW.name: read_fleet_raw(spark, folder, YELLOW)})
     pipeline.enrich(read_lookup(spark, folder))
     names = ["yellow_transformed", "green_transformed"]
     rows = [(n, stages.exists(n)) for n in names]
@@ -588,8 +584,7 @@ def avg_speed_by_hour(spark: SparkSession, folder: str) -> DataFrame:
 def co2_not_null_test(spark: SparkSession, folder: str, lookup: DataFrame) -> DataFrame:
     """Per fleet: enriched ``rows``, ``failures`` with NULL CO2 and ``passed``, enriching with ``lookup``."""
     pipeline = EmissionsPipeline(spark, StageTables.fresh(spark, "not-null"))
-    pipeline.load({f.name: read_fleet_raw(spark, folder, f) for f in FLEETS})
-    pipeline.clean()
+    pipeline.clean({f.name: read_fleet_raw(spark, folder, f) for f in FLEETS})
     pipeline.enrich(lookup)
     trips = pipeline.enriched()
     return quality.not_null_failures(trips, "trip_co2_kgs", ["vehicle_type"]).select(
