@@ -601,3 +601,23 @@ def load_lookup(spark: SparkSession, csv_path: str) -> DataFrame:
 def scan_monthly(spark: SparkSession, folder: str, fleet: str = "yellow", year: int = 2024) -> DataFrame:
     """A fleet's twelve monthly files of one year from ``folder``; fails when a month is missing."""
     return read_monthly_files(spark, folder, fleet, year)
+
+
+def zone_monthly_co2(spark: SparkSession, folder: str) -> DataFrame:
+    """CO2 total and trip count per fleet, pickup zone and month of the clean 2024 trips.
+
+    Pickup zones are heavily skewed (one airport zone holds about a tenth of
+    all trips); the partial aggregate folds each zone's trips inside every
+    task before the shuffle, so the hot zone costs one row per task.
+    """
+    wh = warehouse_for(spark, folder)
+    parts = []
+    for fleet in FLEETS:
+        enriched = wh.enriched(fleet)
+        if enriched is not None:
+            parts.append(enriched.select("vehicle_type", "pu_location_id", "month_of_year", "trip_co2_kgs"))
+    return (
+        _union(parts)
+        .groupBy("vehicle_type", "pu_location_id", F.col("month_of_year").alias("month"))
+        .agg(F.count(F.lit(1)).alias("trips"), F.sum("trip_co2_kgs").alias("total_co2_kg"))
+    )

@@ -582,6 +582,20 @@ SELECT COALESCE(a.column_key, b.column_key) AS column_key, a.t AS first_type, b.
 FROM a FULL OUTER JOIN b ON a.column_key = b.column_key
 """
 
+ZONE_MONTHLY_CO2 = f"""WITH {_clean_ctes()},
+zones AS (
+    SELECT 'yellow_taxi' AS vehicle_type, pu_location_id, CAST(month(tpep_pickup_datetime) AS BIGINT) AS month,
+           trip_distance * {_factor('yellow_taxi')} / 1000.0 AS kg
+    FROM yellow_clean
+    UNION ALL
+    SELECT 'green_taxi', pu_location_id, CAST(month(lpep_pickup_datetime) AS BIGINT),
+           trip_distance * {_factor('green_taxi')} / 1000.0
+    FROM green_clean
+)
+SELECT vehicle_type, pu_location_id, month, COUNT(*) AS trips, SUM(kg) AS total_co2_kg
+FROM zones GROUP BY 1, 2, 3
+"""
+
 # Job name -> reference SQL, for the jobs whose result the SQL states exactly.
 BY_JOB = {
     "fleet_monthly_co2": FLEET_MONTHLY_CO2,
@@ -649,4 +663,5 @@ BY_JOB = {
     "check_week_range_multi_year": CHECK_WEEK_RANGE_MULTI_YEAR,
     "schema_drift_report": SCHEMA_DRIFT_REPORT,
     "clean_trips_partitioned": CLEAN_TRIPS_PARTITIONED,
+    "zone_monthly_co2": ZONE_MONTHLY_CO2,
 }
