@@ -12,11 +12,13 @@
   pass the cleaning rules, drops repeats inside the batch, and drops rows
   already stored by earlier batches (a broadcastable semi-join probe, see
   ``tripcarbon.operators.merge``). The rows a batch adds are written to the
-  table's ``batch=<id>`` folder, replacing it, and only folders of earlier
-  batches are compared against, so a batch that is run again after a
-  failure writes the same rows again instead of adding them twice. This
-  keeps no state in executor memory: the state is the table on shared
-  storage, and it grows only with distinct clean trips.
+  table's ``batch=<id>/pickup_ym=<yyyymm>`` folders, replacing them, and
+  only folders of earlier batches and of the months the batch touches are
+  compared against, so a batch that is run again after a failure writes the
+  same rows again instead of adding them twice, and a batch of one month's
+  files reads one month of history. This keeps no state in executor memory:
+  the state is the table on shared storage, and it grows only with distinct
+  clean trips.
 
   After writing its rows, the batch also writes small per-batch partial
   aggregates (CO2 sum, count and trips per month and per report period),
@@ -29,7 +31,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tripcarbon.operators.cleaning import DEFAULT_RULES, CleaningRules, apply_rules
 from tripcarbon.operators.columns import resolve_columns
@@ -108,25 +110,44 @@ class CleanTripStream:
     def checkpoint_path(self) -> str:
         return f"{self.folder}/checkpoint"
 
-    def _stored_before(self, batch_id: int) -> DataFrame | None:
-        """Clean rows written by batches before ``batch_id``; None before the first write."""
-        with_batch = StructType([*self.schema.fields, StructField("batch", LongType())])
+    def _stored_before(self, batch_id: int, months: list[int]) -> DataFrame | None:
+        """Clean rows of ``months`` written by batches before ``batch_id``; None before the first write.
+
+        Both filters are on partition columns, so only the folders of those
+        months are listed and read: a batch of one month's files probes one
+        month of history, not the whole table.
+        """
+        stored_schema = StructType(
+            [*self.schema.fields, StructField("batch", LongType()), StructField("pickup_ym", IntegerType())]
+        )
         try:
-            stored = self.spark.read.schema(with_batch).parquet(self.clean_path)
+            stored = self.spark.read.schema(stored_schema).parquet(self.clean_path)
         except AnalysisException as e:
             if e.getCondition() == "PATH_NOT_FOUND":
                 return None
             raise
-        return stored.where(F.col("batch") < batch_id).drop("batch")
+        return stored.where((F.col("batch") < batch_id) & F.col("pickup_ym").isin(months)).drop("batch", "pickup_ym")
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         cols = resolve_columns(batch, "landed file")
-        passing = apply_rules(batch, cols, self.rules)
-        stored = self._stored_before(batch_id)
-        added = passing.distinct() if stored is None else rows_not_in(stored, passing)
-        added.write.mode("overwrite").parquet(f"{self.clean_path}/batch={batch_id}")
+        ym = (F.year(cols.pickup) * 100 + F.month(cols.pickup)).cast("int")
+        passing = apply_rules(batch, cols, self.rules).persist()
+        try:
+            # The calendar months a batch touches: at most a few dozen values.
+            months = [r[0] for r in passing.select(ym).distinct().collect()]
+            stored = self._stored_before(batch_id, months)
+            added = passing.distinct() if stored is None else rows_not_in(stored, passing)
+            (
+                added.withColumns({"batch": F.lit(batch_id).cast("long"), "pickup_ym": ym})
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch", "pickup_ym")
+                .parquet(self.clean_path)
+            )
+        finally:
+            passing.unpersist()
 
-        fresh = self.spark.read.schema(self.schema).parquet(f"{self.clean_path}/batch={batch_id}")
+        fresh = self._batch_rows(batch_id)
         trips = add_trip_measures(
             fresh, cols, lookup_factor(self.lookup, self.vehicle_type), self.vehicle_type, self.week_base
         )
@@ -147,6 +168,16 @@ class CleanTripStream:
         )
         periods.write.mode("overwrite").parquet(f"{self.periods_path}/batch={batch_id}")
 
+    def _batch_rows(self, batch_id: int) -> DataFrame:
+        """The clean rows batch ``batch_id`` added (empty when it added none)."""
+        try:
+            rows = self.spark.read.parquet(f"{self.clean_path}/batch={batch_id}")
+        except AnalysisException as e:
+            if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return self.spark.createDataFrame([], self.schema)
+            raise
+        return rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+
     def run(self, landing_dir: str, files_per_batch: int | None = 1) -> None:
         """Process every file landed since the last run, then stop."""
         reader = self.spark.readStream.schema(self.schema)
@@ -164,7 +195,13 @@ class CleanTripStream:
     # ---- results -------------------------------------------------------------
     def clean_table(self) -> DataFrame:
         """Every distinct clean trip received so far, in the landing layout."""
-        return self.spark.read.parquet(self.clean_path).select(*self.schema.fieldNames())
+        try:
+            stored = self.spark.read.parquet(self.clean_path)
+        except AnalysisException as e:
+            if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return self.spark.createDataFrame([], self.schema)
+            raise
+        return stored.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
 
     def monthly_totals(self) -> DataFrame:
         """Per pickup month: distinct clean ``trips`` and their ``total_co2_kg``."""
