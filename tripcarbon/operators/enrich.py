@@ -6,8 +6,8 @@ on a bad lookup:
 * ``lookup_factor`` is an uncorrelated scalar subquery: no matching row
   gives NULL CO2 and two or more make the query fail. It adds no join.
 * ``lookup_join`` pairs each trip with every matching lookup row: no match
-  drops the fleet, k matches give k rows per trip. The lookup side is
-  broadcast only after its matching rows are counted under a fixed bound.
+  drops the fleet, k matches give k rows per trip. The matching rows are
+  counted under a fixed bound before they are shipped to the tasks.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from tripcarbon.functions.time import (
 )
 from tripcarbon.operators.columns import TripColumns, standardize, tag_vehicle_type
 
-# Most lookup rows a join will broadcast; the lookup is hand-kept and tiny.
+# Most matching lookup rows shipped to every task; the lookup is hand-kept and tiny.
 MAX_BROADCAST_LOOKUP_ROWS = 100_000
 
 # Columns of an enriched trip shared by every fleet, in report order.
@@ -57,17 +57,6 @@ def lookup_factor(lookup: DataFrame, vehicle_type: str) -> Column:
     return lookup_rows(lookup, vehicle_type).select("co2_grams_per_mile").scalar()
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_LOOKUP_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    The bound is proven by counting at most ``max_rows + 1`` rows, which
-    stops early on a large input. Above the bound the join is left to the
-    planner (a shuffle join, re-planned at run time by AQE).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def add_trip_measures(
     trips: DataFrame,
     cols: TripColumns,
@@ -110,11 +99,22 @@ def enrich_with_factor(
 def lookup_join(trips: DataFrame, lookup: DataFrame, vehicle_type: str) -> DataFrame:
     """Each trip tagged with ``vehicle_type`` and paired with every matching lookup row.
 
-    Only the key and the factor are taken from the lookup, so no lookup
-    column can collide with a trip column.
+    The join key is the fleet's constant tag, so pairing a trip with the
+    matching lookup rows needs no join: the matching factors (at most
+    ``MAX_BROADCAST_LOOKUP_ROWS``, checked first) come back as one small
+    array from an uncorrelated scalar subquery and each trip is exploded
+    over it. No match gives an empty array and drops the trip; k matches
+    give k rows. A lookup above the bound falls back to an ordinary join
+    on the tag column, which the planner shuffles.
     """
-    rows = lookup_rows(lookup, vehicle_type).select("vehicle_type", "co2_grams_per_mile")
-    return tag_vehicle_type(trips, vehicle_type).join(broadcast_if_bounded(rows), "vehicle_type", "inner")
+    rows = lookup_rows(lookup, vehicle_type)
+    tagged = tag_vehicle_type(trips, vehicle_type)
+    if rows.limit(MAX_BROADCAST_LOOKUP_ROWS + 1).count() > MAX_BROADCAST_LOOKUP_ROWS:
+        return tagged.join(rows.select("vehicle_type", "co2_grams_per_mile"), "vehicle_type", "inner")
+    factors = rows.select(F.collect_list(F.struct("co2_grams_per_mile")).alias("f")).scalar()
+    return tagged.withColumn("_factor", F.explode(factors)).select(
+        *tagged.columns, F.col("_factor.co2_grams_per_mile").alias("co2_grams_per_mile")
+    )
 
 
 def enrich_joined(

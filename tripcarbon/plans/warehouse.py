@@ -15,9 +15,10 @@ import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripcarbon.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_trips
-from tripcarbon.operators.columns import resolve_columns
+from tripcarbon.operators.columns import STANDARD_NAMES, resolve_columns
 from tripcarbon.operators.enrich import enrich_joined, enrich_with_factor, trip_view
 from tripcarbon.plans.fleets import FLEETS, Fleet, read_fleet_raw, read_lookup
 from tripcarbon.sources.tables import StageTables
@@ -60,31 +61,42 @@ class TripWarehouse:
         return f"_{rules.first_year}_{rules.last_year}"
 
     def clean(self, fleet: Fleet, rules: CleaningRules = DEFAULT_RULES) -> DataFrame | None:
-        """The fleet's clean trips (all raw columns), written once."""
+        """The fleet's clean trips with the raw columns, names and types.
 
-        def build():
-            raw = self.raw(fleet)
-            if raw is None:
-                return None
-            return clean_trips(raw, resolve_columns(raw, fleet.name), rules)
-
-        return self._materialize(f"{fleet.name}_clean{self._suffix(rules)}", build)
+        Read back from the enriched stage table, which holds every clean
+        column (role columns renamed, passenger counts as DOUBLE): the
+        cleaning is written once, not once as clean and again as enriched.
+        """
+        enriched = self.enriched(fleet, rules)
+        if enriched is None:
+            return None
+        raw = self.raw(fleet)
+        cols = resolve_columns(raw, fleet.name)
+        back = {getattr(cols, role): std for role, std in STANDARD_NAMES.items()}
+        return enriched.select(
+            *[F.col(f"`{back.get(f.name, f.name)}`").cast(f.dataType).alias(f.name) for f in raw.schema.fields]
+        )
 
     def enriched(self, fleet: Fleet, rules: CleaningRules = DEFAULT_RULES, joined: bool = False) -> DataFrame | None:
         """The fleet's enriched trips, written once.
 
-        ``joined=False``: scalar lookup factor, weeks 0-52. ``joined=True``:
-        lookup rows joined, ISO weeks 1-53.
+        ``joined=False``: scalar lookup factor, weeks 0-52, built straight
+        from the deliveries (filter, deduplicate, enrich, write). ``joined=True``:
+        lookup rows joined, ISO weeks 1-53, built from the clean trips.
         """
 
         def build():
-            clean = self.clean(fleet, rules)
-            if clean is None:
-                return None
-            cols = resolve_columns(clean, fleet.name)
             if joined:
+                clean = self.clean(fleet, rules)
+                if clean is None:
+                    return None
+                cols = resolve_columns(clean, fleet.name)
                 return enrich_joined(clean, cols, self.lookup(), fleet.vehicle_type, week_base=1)
-            return enrich_with_factor(clean, cols, self.lookup(), fleet.vehicle_type, week_base=0)
+            raw = self.raw(fleet)
+            if raw is None:
+                return None
+            cols = resolve_columns(raw, fleet.name)
+            return enrich_with_factor(clean_trips(raw, cols, rules), cols, self.lookup(), fleet.vehicle_type, week_base=0)
 
         kind = "joined" if joined else "transformed"
         return self._materialize(f"{fleet.name}_{kind}{self._suffix(rules)}", build)
