@@ -45,14 +45,19 @@ def _periods_long(enriched: DataFrame, kinds: list[str]) -> DataFrame:
     )
 
 
-def period_means(enriched: DataFrame, kinds: list[str] | None = None) -> DataFrame:
-    """Per fleet, kind and period present: ``mean_kg`` (NULLs ignored) and ``n`` (all trips)."""
+def period_means(enriched: DataFrame, kinds: list[str] | None = None, min_trips: int = 0) -> DataFrame:
+    """Per fleet, kind and period present: ``mean_kg`` (NULLs ignored) and ``n`` (all trips).
+
+    Only periods with more than ``min_trips`` trips are kept (by default
+    every period that has a trip).
+    """
     kinds = kinds or list(PERIOD_COLUMNS)
-    return (
+    means = (
         _periods_long(enriched, kinds)
         .groupBy("vehicle_type", "kind", "period")
         .agg(F.avg("trip_co2_kgs").alias("mean_kg"), F.count(F.lit(1)).alias("n"))
     )
+    return means.where(F.col("n") > F.lit(int(min_trips)))
 
 
 def rank_periods(means: DataFrame) -> DataFrame:
@@ -175,11 +180,15 @@ def report_rows(enriched: DataFrame) -> DataFrame:
 
 
 def monthly_totals(enriched: DataFrame, with_counts: bool = False) -> DataFrame:
-    """Per fleet and month with trips: ``month`` and ``total_co2_kg`` (NULLs ignored)."""
+    """Per fleet and month with trips: ``month`` and ``total_co2_kg`` (NULLs ignored), in month order.
+
+    The sort runs on the aggregated rows (at most 12 per fleet and year).
+    """
     aggs = [F.sum("trip_co2_kgs").alias("total_co2_kg")]
     if with_counts:
         aggs.append(F.count(F.lit(1)).alias("trips"))
-    return enriched.groupBy("vehicle_type", F.col("month_of_year").alias("month")).agg(*aggs)
+    totals = enriched.groupBy("vehicle_type", F.col("month_of_year").alias("month")).agg(*aggs)
+    return totals.orderBy(F.col("vehicle_type").desc_nulls_last(), F.col("month").asc_nulls_last())
 
 
 def monthly_series(enriched: DataFrame) -> DataFrame:
