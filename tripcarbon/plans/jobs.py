@@ -191,8 +191,10 @@ def clean_trips_partitioned(spark: SparkSession, folder: str) -> DataFrame:
         clean = cleaning.clean_trips(raw, cols).withColumns(
             {"pickup_year": pickup_year(cols.pickup), "pickup_month": month_of_year(cols.pickup)}
         )
-        # Cluster rows of one month together so each task writes few files.
-        clean = clean.repartition("pickup_year", "pickup_month")
+        # Group rows of one month into few tasks so each writes few files; adaptive
+        # execution splits a month that is too large (a busy month must not land
+        # in a single task), which a plain repartition by month would not.
+        clean = clean.hint("rebalance", "pickup_year", "pickup_month")
         table = stages.replace(f"{fleet.name}_clean", clean, partition_by=["pickup_year", "pickup_month"])
         parts.append(
             table.groupBy("pickup_year", "pickup_month")
