@@ -132,21 +132,33 @@ def extremes_long(means: DataFrame) -> DataFrame:
 
 
 def largest_trip(enriched: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
-    """Per fleet (and group): the highest ``trip_co2_kgs`` and that trip's ``trip_distance``.
+    """Per fleet (and group): the highest ``trip_co2_kgs``, that trip's ``trip_distance`` and the trip count ``n``.
 
     Ties on CO2 go to the longer trip. NULL CO2 never wins; a group whose
-    CO2 is all NULL gets NULLs. A running maximum of a two-field struct is
-    a plain partial aggregate, so no trip is ever sorted or collected.
+    CO2 is all NULL gets NULLs. Written as two hash aggregates joined on the
+    group key instead of one maximum over a (kg, miles) struct: a struct
+    maximum can only run as a sort-based aggregate, which would sort every
+    trip inside every task. The per-group maxima have one row per group,
+    so adaptive execution broadcasts them when they are small.
     """
     keep = ["vehicle_type", *(group_cols or [])]
-    best = F.max(
-        F.when(
-            F.col("trip_co2_kgs").isNotNull(),
-            F.struct(F.col("trip_co2_kgs").alias("kg"), F.col("trip_distance").alias("miles")),
-        )
-    )
-    return enriched.groupBy(*keep).agg(best.alias("t"), F.count(F.lit(1)).alias("n")).select(
-        *keep, F.col("t.kg").alias("trip_co2_kgs"), F.col("t.miles").alias("trip_distance"), "n"
+    trips = enriched.select(*keep, "trip_co2_kgs", "trip_distance")
+    top = trips.groupBy(*keep).agg(F.max("trip_co2_kgs").alias("top_kg"), F.count(F.lit(1)).alias("n"))
+    t, m = trips.alias("t"), top.alias("m")
+    # Null-safe on the CO2 too, so a group whose CO2 is all NULL still meets its
+    # maximum (NULL) and keeps its row; its distance is then blanked.
+    on = [F.col(f"t.{k}").eqNullSafe(F.col(f"m.{k}")) for k in keep]
+    on.append(F.col("t.trip_co2_kgs").eqNullSafe(F.col("m.top_kg")))
+    best = (
+        t.join(m, on, "inner")
+        .groupBy(*[F.col(f"m.{k}").alias(k) for k in keep], F.col("m.top_kg"), F.col("m.n"))
+        .agg(F.max("t.trip_distance").alias("miles"))
+    )
+    return best.select(
+        *keep,
+        F.col("top_kg").alias("trip_co2_kgs"),
+        F.when(F.col("top_kg").isNotNull(), F.col("miles")).alias("trip_distance"),
+        "n",
     )
 
 
