@@ -93,3 +93,12 @@ def test_reports_read_only_needed_columns(spark):
     plan = jobs.fleet_monthly_co2(spark, folder)._jdf.queryExecution().executedPlan().toString()
     schemas = [seg.split("]")[0] for seg in plan.split("ReadSchema: struct<")[1:]]
     assert schemas and all("fare_amount" not in s for s in schemas)
+
+
+def test_command_line_lists_every_folder_job():
+    from tripcarbon.__main__ import job_names
+
+    names = job_names()
+    for expected in ("emissions_report", "fleet_monthly_co2", "clean_trips", "zone_monthly_co2"):
+        assert expected in names
+    assert "co2_not_null_test" not in names  # needs a prepared lookup, not just a folder
