@@ -102,3 +102,17 @@ def test_command_line_lists_every_folder_job():
     for expected in ("emissions_report", "fleet_monthly_co2", "clean_trips", "zone_monthly_co2"):
         assert expected in names
     assert "co2_not_null_test" not in names  # needs a prepared lookup, not just a folder
+
+
+def test_merge_into_month_partitioned_table(spark):
+    from tripcarbon.operators.merge import MONTH_PARTITIONS, with_month_partitions
+
+    trips = edge_trips(spark)
+    cols = resolve_columns(trips)
+    stages = StageTables.fresh(spark, "merge-month-test")
+    first = with_month_partitions(clean_trips(trips.where(F.col("id") <= 10), cols), cols.pickup)
+    stages.replace("clean", first, partition_by=list(MONTH_PARTITIONS))
+    merge_new_rows(stages, "clean", trips.where(F.col("id") >= 7))
+    merge_new_rows(stages, "clean", trips.where(F.col("id") >= 7))
+    got = sorted(map(tuple, stages.read("clean").drop(*MONTH_PARTITIONS).collect()))
+    assert got == sorted(map(tuple, clean_trips(trips, cols).collect()))

@@ -42,15 +42,47 @@ def rows_not_in(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     return new.alias("n").join(seen.alias("s"), _same_row("n", "s", columns), "left_anti")
 
 
+# Partition columns of a clean table laid out by pickup month.
+MONTH_PARTITIONS = ("pickup_year", "pickup_month")
+
+
+def with_month_partitions(df: DataFrame, pickup: str) -> DataFrame:
+    """``df`` plus ``pickup_year`` and ``pickup_month`` taken from the pickup time."""
+    return df.withColumns(
+        {
+            "pickup_year": F.year(F.col(pickup)).cast("long"),
+            "pickup_month": F.month(F.col(pickup)).cast("long"),
+        }
+    )
+
+
 def merge_new_rows(
     stages: StageTables, table: str, delivery: DataFrame, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
     """Clean ``delivery`` and append its rows not yet in ``table``; returns the table.
 
     The delivery's columns are matched to the table's by name ignoring
-    case and cast to the table's types before comparing.
+    case and cast to the table's types before comparing. When the table is
+    partitioned by pickup month (``MONTH_PARTITIONS``), only the months the
+    delivery touches are read back for the comparison: a delivery of one
+    month's trips probes one month of the table, not all of it. The list of
+    months is collected to the driver; it is bounded by the calendar.
     """
     cols = resolve_columns(delivery, "delivery")
-    passing = align_to_schema(apply_rules(delivery, cols, rules), stages.read(table).schema)
-    added = rows_not_in(stages.read(table), passing)
+    stored = stages.read(table)
+    passing = apply_rules(delivery, cols, rules)
+    partitioned = all(c in stored.columns for c in MONTH_PARTITIONS)
+    if partitioned:
+        passing = with_month_partitions(passing, cols.pickup)
+    passing = align_to_schema(passing, stored.schema)
+    if partitioned:
+        months = passing.select(*MONTH_PARTITIONS).distinct().collect()
+        if not months:
+            return stored
+        touched = reduce(
+            lambda a, b: a | b,
+            [(F.col("pickup_year") == r[0]) & (F.col("pickup_month") == r[1]) for r in months],
+        )
+        stored = stored.where(touched)
+    added = rows_not_in(stored, passing)
     return stages.append(table, added)

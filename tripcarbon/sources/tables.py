@@ -79,7 +79,9 @@ class StageTables:
         """Add ``df``'s rows to an existing table, matched by name ignoring case, in its types."""
         target = self.read(name)
         aligned = align_to_schema(df, target.schema)
-        aligned.write.mode("append").format("parquet").saveAsTable(self.qualified(name))
+        # Columns are already in the table's order (partition columns last), so
+        # inserting by position keeps the table's format and partitioning.
+        aligned.write.insertInto(self.qualified(name), overwrite=False)
         return self.read(name)
 
     def drop(self, name: str) -> None:
