@@ -102,3 +102,30 @@ def test_monthly_totals_add_up(spark):
     trips = enrich_with_factor(clean, cols, lookup(spark), "yellow_taxi")
     total = monthly_totals(trips).agg(F.sum("total_co2_kg")).first()[0]
     assert abs(total - trips.agg(F.sum("trip_co2_kgs")).first()[0]) < 1e-9
+
+
+def test_week_53_fails_the_week_test_only_with_iso_weeks(spark):
+    from tripcarbon.functions.time import week_of_year
+    from tripcarbon.operators.quality import ACCEPTED_WEEKS, accepted_values_failures
+
+    df = spark.sql("SELECT 'yellow_taxi' AS vehicle_type, TIMESTAMP_NTZ'2020-12-31 10:00:00' AS pickup_ts")
+    iso = df.withColumn("week_of_year", week_of_year("pickup_ts", 1))
+    zero = df.withColumn("week_of_year", week_of_year("pickup_ts", 0))
+    got = [tuple(r) for r in accepted_values_failures(iso, "week_of_year", ACCEPTED_WEEKS, ["vehicle_type"]).collect()]
+    assert got == [("yellow_taxi", 53, 1)]
+    assert accepted_values_failures(zero, "week_of_year", ACCEPTED_WEEKS).count() == 0
+
+
+def test_a_fleet_without_deliveries_is_skipped_and_the_other_reported(spark):
+    from conftest import data_dir
+
+    from tripcarbon.plans.fleets import YELLOW, read_fleet_raw, read_lookup
+    from tripcarbon.plans.pipeline import EmissionsPipeline
+    from tripcarbon.sources.tables import StageTables
+
+    folder = data_dir("sf0.001")
+    pipeline = EmissionsPipeline(spark, StageTables.fresh(spark, "one-fleet-test"))
+    report = pipeline.run({YELLOW.name: read_fleet_raw(spark, folder, YELLOW), "green": None}, read_lookup(spark, folder))
+    rows = report.collect()
+    assert len(rows) == 9 and {r.vehicle_type for r in rows} == {"yellow_taxi"}
+    assert not pipeline.stages.exists("green_transformed")
