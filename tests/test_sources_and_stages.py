@@ -116,3 +116,35 @@ def test_merge_into_month_partitioned_table(spark):
     merge_new_rows(stages, "clean", trips.where(F.col("id") >= 7))
     got = sorted(map(tuple, stages.read("clean").drop(*MONTH_PARTITIONS).collect()))
     assert got == sorted(map(tuple, clean_trips(trips, cols).collect()))
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_cleaning_collapses_repeats_before_the_shuffle(spark):
+    from tripcarbon.plans.fleets import YELLOW, read_fleet_raw
+
+    raw = read_fleet_raw(spark, data_dir("sf0.001"), YELLOW)
+    plan = _plan(clean_trips(raw, resolve_columns(raw)))
+    exchange = plan.index("Exchange hashpartitioning")
+    assert "HashAggregate" in plan[exchange:]  # the partial aggregate sits below the shuffle
+
+
+def test_lookup_pairing_needs_no_join(spark):
+    from edge_rows import lookup
+
+    from tripcarbon.operators.enrich import enrich_joined, enrich_with_factor
+
+    trips = edge_trips(spark)
+    cols = resolve_columns(trips)
+    clean = clean_trips(trips, cols)
+    scalar = _plan(enrich_with_factor(clean, cols, lookup(spark), "yellow_taxi"))
+    joined = _plan(enrich_joined(clean, cols, lookup(spark), "yellow_taxi"))
+    assert "Subquery" in scalar and "Join" not in scalar
+    assert "Generate" in joined and "Join" not in joined
+
+
+def test_largest_trip_does_not_sort_trips(spark):
+    plan = _plan(jobs.largest_trip(spark, data_dir("sf0.001")))
+    assert "SortAggregate" not in plan and "HashAggregate" in plan
