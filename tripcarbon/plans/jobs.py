@@ -87,16 +87,14 @@ def clean_trips(spark: SparkSession, folder: str) -> DataFrame:
 def enrich_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Every clean trip of both fleets with CO2 (scalar factor), speed and calendar parts (weeks 0-52)."""
     pipeline = EmissionsPipeline(spark, StageTables.fresh(spark, "enrich"))
-    pipeline.clean({f.name: read_fleet_raw(spark, folder, f) for f in FLEETS})
-    pipeline.enrich(read_lookup(spark, folder))
+    pipeline.enrich(read_lookup(spark, folder), {f.name: read_fleet_raw(spark, folder, f) for f in FLEETS})
     return pipeline.enriched()
 
 
 def enrich_trips_joined(spark: SparkSession, folder: str) -> DataFrame:
     """Clean trips paired with matching lookup rows, with CO2, speed and calendar parts (ISO weeks)."""
     pipeline = EmissionsPipeline(spark, StageTables.fresh(spark, "enrich-joined"), week_base=1, joined=True)
-    pipeline.clean({f.name: read_fleet_raw(spark, folder, f) for f in FLEETS})
-    pipeline.enrich(read_lookup(spark, folder))
+    pipeline.enrich(read_lookup(spark, folder), {f.name: read_fleet_raw(spark, folder, f) for f in FLEETS})
     return pipeline.enriched()
 
 
@@ -229,8 +227,7 @@ def table_exists(spark: SparkSession, folder: str) -> DataFrame:
     """Which of yellow_transformed and green_transformed exist after enriching yellow only."""
     stages = StageTables.fresh(spark, "catalog")
     pipeline = EmissionsPipeline(spark, stages, fleets=(YELLOW,))
-    pipeline.clean({YELLOW.name: read_fleet_raw(spark, folder, YELLOW)})
-    pipeline.enrich(read_lookup(spark, folder))
+    pipeline.enrich(read_lookup(spark, folder), {YELLOW.name: read_fleet_raw(spark, folder, YELLOW)})
     names = ["yellow_transformed", "green_transformed"]
     rows = [(n, stages.exists(n)) for n in names]
     return spark.createDataFrame(rows, "table_name STRING, present BOOLEAN")
@@ -589,8 +586,7 @@ def avg_speed_by_hour(spark: SparkSession, folder: str) -> DataFrame:
 def co2_not_null_test(spark: SparkSession, folder: str, lookup: DataFrame) -> DataFrame:
     """Per fleet: enriched ``rows``, ``failures`` with NULL CO2 and ``passed``, enriching with ``lookup``."""
     pipeline = EmissionsPipeline(spark, StageTables.fresh(spark, "not-null"))
-    pipeline.clean({f.name: read_fleet_raw(spark, folder, f) for f in FLEETS})
-    pipeline.enrich(lookup)
+    pipeline.enrich(lookup, {f.name: read_fleet_raw(spark, folder, f) for f in FLEETS})
     trips = pipeline.enriched()
     return quality.not_null_failures(trips, "trip_co2_kgs", ["vehicle_type"]).select(
         "vehicle_type", "rows", "failures", (F.col("failures") == 0).alias("passed")

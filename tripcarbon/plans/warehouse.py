@@ -82,24 +82,27 @@ class TripWarehouse:
 
         ``joined=False``: scalar lookup factor, weeks 0-52, built straight
         from the deliveries (filter, deduplicate, enrich, write). ``joined=True``:
-        lookup rows joined, ISO weeks 1-53, built from the clean trips.
+        each trip paired with every matching lookup row, ISO weeks 1-53,
+        derived on read from the stored clean columns.
         """
 
+        if joined:
+            # A projection and an explode over the stored enriched trips: no
+            # shuffle, so it is computed on read rather than stored again.
+            clean = self.clean(fleet, rules)
+            if clean is None:
+                return None
+            cols = resolve_columns(clean, fleet.name)
+            return enrich_joined(clean, cols, self.lookup(), fleet.vehicle_type, week_base=1)
+
         def build():
-            if joined:
-                clean = self.clean(fleet, rules)
-                if clean is None:
-                    return None
-                cols = resolve_columns(clean, fleet.name)
-                return enrich_joined(clean, cols, self.lookup(), fleet.vehicle_type, week_base=1)
             raw = self.raw(fleet)
             if raw is None:
                 return None
             cols = resolve_columns(raw, fleet.name)
             return enrich_with_factor(clean_trips(raw, cols, rules), cols, self.lookup(), fleet.vehicle_type, week_base=0)
 
-        kind = "joined" if joined else "transformed"
-        return self._materialize(f"{fleet.name}_{kind}{self._suffix(rules)}", build)
+        return self._materialize(f"{fleet.name}_transformed{self._suffix(rules)}", build)
 
     def trips(self, rules: CleaningRules = DEFAULT_RULES, joined: bool = False) -> DataFrame:
         """Shared trip columns of every fleet with deliveries, stacked."""
