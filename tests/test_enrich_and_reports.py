@@ -129,3 +129,24 @@ def test_a_fleet_without_deliveries_is_skipped_and_the_other_reported(spark):
     rows = report.collect()
     assert len(rows) == 9 and {r.vehicle_type for r in rows} == {"yellow_taxi"}
     assert not pipeline.stages.exists("green_transformed")
+
+
+def test_end_to_end_stops_on_a_failing_test(spark):
+    from conftest import data_dir
+
+    from tripcarbon.plans.fleets import FLEETS, read_fleet_raw, read_lookup
+    from tripcarbon.plans.pipeline import EmissionsPipeline
+    from tripcarbon.sources.tables import StageTables
+
+    folder = data_dir("sf0.001")
+    raw = {f.name: read_fleet_raw(spark, folder, f) for f in FLEETS}
+    no_green = read_lookup(spark, folder).where(F.col("vehicle_type") != "green_taxi")
+    with pytest.raises(AssertionError):
+        EmissionsPipeline(spark, StageTables.fresh(spark, "failing-test")).run(raw, no_green)
+    pipeline = EmissionsPipeline(spark, StageTables.fresh(spark, "failing-test"))
+    report = pipeline.run(raw, no_green, fail_on_tests=False)
+    tests = {(r.vehicle_type, r.test): r.passed for r in pipeline.test_results.collect()}
+    assert tests[("green_taxi", "not_null_trip_co2_kgs")] is False
+    assert tests[("yellow_taxi", "not_null_trip_co2_kgs")] is True
+    green = [r for r in report.collect() if r.vehicle_type == "green_taxi"]
+    assert len(green) == 9 and all(r.kg is None for r in green)
