@@ -148,3 +148,16 @@ def test_lookup_pairing_needs_no_join(spark):
 def test_largest_trip_does_not_sort_trips(spark):
     plan = _plan(jobs.largest_trip(spark, data_dir("sf0.001")))
     assert "SortAggregate" not in plan and "HashAggregate" in plan
+
+
+def test_monthly_range_reads_every_month_of_every_year(spark):
+    from tripcarbon.sources.deliveries import read_monthly_range
+
+    folder = new_stage_folder(spark, "months-range-test")
+    trips = edge_trips(spark)
+    for year in (2023, 2024):
+        for m, path in enumerate(monthly_file_paths(folder, "yellow", year), start=1):
+            trips.where((F.month("tpep_pickup_datetime") == m) & (F.year("tpep_pickup_datetime") == year)).write.parquet(path)
+    assert read_monthly_range(spark, folder, "yellow", 2023, 2024).count() == trips.count()
+    with pytest.raises(Exception):
+        read_monthly_range(spark, folder, "yellow", 2023, 2025).count()

@@ -4,6 +4,7 @@ from tripcarbon.sources.deliveries import (
     align_to_schema,
     monthly_file_paths,
     read_monthly_files,
+    read_monthly_range,
     read_trip_file,
     rename_like,
     schema_drift,
@@ -20,6 +21,7 @@ __all__ = [
     "new_stage_folder",
     "read_lookup_csv",
     "read_monthly_files",
+    "read_monthly_range",
     "read_trip_file",
     "rename_like",
     "schema_drift",

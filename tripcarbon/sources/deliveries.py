@@ -38,6 +38,17 @@ def read_monthly_files(spark: SparkSession, folder: str, fleet: str, year: int)
     return spark.read.parquet(*monthly_file_paths(folder, fleet, year))
 
 
+def read_monthly_range(spark: SparkSession, folder: str, fleet: str, first_year: int, last_year: int) -> DataFrame:
+    """All rows of a fleet's monthly files for every month of ``first_year``..``last_year``, in one scan.
+
+    Every one of the 12 x (years) files must be there. Files of one fleet
+    share a layout; years whose layout drifted are read with
+    ``read_monthly_files`` per year and stacked with ``stack_deliveries``.
+    """
+    paths = [p for y in range(first_year, last_year + 1) for p in monthly_file_paths(folder, fleet, y)]
+    return spark.read.parquet(*paths)
+
+
 def _by_lower_name(df: DataFrame) -> dict[str, str]:
     return {c.lower(): c for c in df.columns}
 
