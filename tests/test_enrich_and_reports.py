@@ -150,3 +150,17 @@ def test_end_to_end_stops_on_a_failing_test(spark):
     assert tests[("yellow_taxi", "not_null_trip_co2_kgs")] is True
     green = [r for r in report.collect() if r.vehicle_type == "green_taxi"]
     assert len(green) == 9 and all(r.kg is None for r in green)
+
+
+def test_equal_means_tie_whatever_the_summation_order(spark):
+    # Two periods whose trips have the same true mean; summed in double in
+    # different orders they can differ in the last place.
+    values = [0.1, 0.2, 0.3, 0.7, 1.19712, 2.5]
+    rows = [("y", 1, v) for v in values] + [("y", 2, v) for v in reversed(values)]
+    df = spark.createDataFrame(rows, "vehicle_type STRING, hour_of_day BIGINT, trip_co2_kgs DOUBLE").repartition(3)
+    df = df.withColumns({"day_of_week": F.lit(0).cast("long"), "week_of_year": F.lit(0).cast("long"), "month_of_year": F.lit(1).cast("long")})
+    means = period_means(df, ["hour"])
+    got = {r.period: r.mean_kg for r in means.collect()}
+    assert got[1] == got[2]
+    w = extremes_wide(means).first()
+    assert (w.heaviest_period, w.lightest_period) == (1, 1)

@@ -31,6 +31,23 @@ PERIOD_COLUMNS = {
 }
 
 
+# Exact decimal type for summing kilograms: per-trip values are taken to 10
+# decimals (0.1 micrograms), far below the precision of the inputs.
+EXACT_KG = "decimal(38,10)"
+
+
+def exact_mean(kg: Column) -> Column:
+    """Mean of ``kg`` (NULLs ignored) summed in exact decimal, returned as DOUBLE.
+
+    A double sum depends on the order rows are added, which depends on the
+    partitioning, so two periods whose true means are equal could come out
+    a few units in the last place apart and the tie rule would not apply.
+    Summing exact decimals makes equal means equal doubles, and makes the
+    result the same however the data is partitioned.
+    """
+    return F.avg(kg.cast(EXACT_KG)).cast("double")
+
+
 def _periods_long(enriched: DataFrame, kinds: list[str]) -> DataFrame:
     """One row per trip and kind: ``vehicle_type, kind, period, trip_co2_kgs``.
 
@@ -55,7 +72,7 @@ def period_means(enriched: DataFrame, kinds: list[str] | None = None, min_trips:
     means = (
         _periods_long(enriched, kinds)
         .groupBy("vehicle_type", "kind", "period")
-        .agg(F.avg("trip_co2_kgs").alias("mean_kg"), F.count(F.lit(1)).alias("n"))
+        .agg(exact_mean(F.col("trip_co2_kgs")).alias("mean_kg"), F.count(F.lit(1)).alias("n"))
     )
     return means.where(F.col("n") > F.lit(int(min_trips)))
 

@@ -89,7 +89,7 @@ periods AS (
     UNION ALL SELECT vehicle_type, 'month', month_of_year, trip_co2_kgs FROM trips
 ),
 means AS (
-    SELECT vehicle_type, kind, period, AVG(trip_co2_kgs) AS mean_kg, COUNT(*) AS n
+    SELECT vehicle_type, kind, period, AVG(CAST(trip_co2_kgs AS DECIMAL(38,10)))::DOUBLE AS mean_kg, COUNT(*) AS n
     FROM periods GROUP BY vehicle_type, kind, period
 ),
 ranked AS (
