@@ -99,3 +99,15 @@ def test_missing_role_raises(spark):
     df = spark.createDataFrame([(1, 2.0)], "passenger_count BIGINT, trip_distance DOUBLE")
     with pytest.raises(ValueError):
         resolve_columns(df)
+
+
+def test_distinct_estimate_counts_nan_and_signed_zero_copies_once(spark):
+    from tripcarbon.operators.quality import approx_distinct_rows
+
+    df = spark.createDataFrame(
+        [(1, float("nan"), 0.0), (1, float("nan"), -0.0), (1, None, 0.0), (1, None, 0.0), (2, 1.5, 2.0)],
+        "a BIGINT, b DOUBLE, c DOUBLE",
+    )
+    r = approx_distinct_rows(df).first()
+    assert r.raw_rows == 5
+    assert r.distinct_estimate == dedupe_rows(df).count() == 3

@@ -11,8 +11,6 @@ reader even with ``mergeSchema``, which is why layouts are kept apart.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -119,8 +117,3 @@ def schema_drift(spark: SparkSession, first: DataFrame, second: DataFrame) -> Da
         rows,
         "column_key STRING, first_type STRING, second_type STRING, same_position BOOLEAN, needs_cast BOOLEAN",
     )
-
-
-def read_many(spark: SparkSession, paths: Iterable[str]) -> list[DataFrame]:
-    """One DataFrame per path, for deliveries whose layouts may differ."""
-    return [spark.read.parquet(p) for p in paths]
