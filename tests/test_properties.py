@@ -73,3 +73,16 @@ def test_clean_audit_sums_to_clean_counts(spark):
     )
     counts = {r.vehicle_type: (r.rows_before, r.rows_after) for r in jobs.clean_counts(spark, folder).collect()}
     assert {r.vehicle_type: (r.before, r.after) for r in audit.collect()} == counts
+
+
+def test_totals_are_bit_identical_under_repartitioning(spark):
+    from tripcarbon.operators.reports import monthly_totals, period_means
+    from tripcarbon.plans.warehouse import warehouse_for
+
+    trips = warehouse_for(spark, data_dir("sf0.001")).trips()
+    a = sorted(map(tuple, monthly_totals(trips).collect()))
+    b = sorted(map(tuple, monthly_totals(trips.repartition(11)).collect()))
+    assert a == b
+    c = sorted(map(tuple, period_means(trips).collect()))
+    d = sorted(map(tuple, period_means(trips.repartition(5)).collect()))
+    assert c == d

@@ -48,6 +48,15 @@ def exact_mean(kg: Column) -> Column:
     return F.avg(kg.cast(EXACT_KG)).cast("double")
 
 
+def exact_sum(kg: Column) -> Column:
+    """Sum of ``kg`` (NULLs ignored, NULL when all are) in exact decimal, returned as DOUBLE.
+
+    The same total however the trips are partitioned, so reruns and
+    repartitioned runs give bit-identical reports.
+    """
+    return F.sum(kg.cast(EXACT_KG)).cast("double")
+
+
 def _periods_long(enriched: DataFrame, kinds: list[str]) -> DataFrame:
     """One row per trip and kind: ``vehicle_type, kind, period, trip_co2_kgs``.
 
@@ -213,7 +222,7 @@ def monthly_totals(enriched: DataFrame, with_counts: bool = False) -> DataFrame:
 
     The sort runs on the aggregated rows (at most 12 per fleet and year).
     """
-    aggs = [F.sum("trip_co2_kgs").alias("total_co2_kg")]
+    aggs = [exact_sum(F.col("trip_co2_kgs")).alias("total_co2_kg")]
     if with_counts:
         aggs.append(F.count(F.lit(1)).alias("trips"))
     totals = enriched.groupBy("vehicle_type", F.col("month_of_year").alias("month")).agg(*aggs)
@@ -235,7 +244,7 @@ def monthly_series_wide(enriched: DataFrame, vehicle_types: list[str]) -> DataFr
     wide = (
         enriched.groupBy(F.col("month_of_year").alias("month"))
         .pivot("vehicle_type", vehicle_types)
-        .agg(F.sum("trip_co2_kgs"))
+        .agg(exact_sum(F.col("trip_co2_kgs")))
     )
     return wide.select(
         "month",
@@ -247,14 +256,14 @@ def monthly_series_wide(enriched: DataFrame, vehicle_types: list[str]) -> DataFr
 def daily_totals(enriched: DataFrame) -> DataFrame:
     """Per fleet and wall-clock pickup date: ``trips`` and ``total_co2_kg``."""
     return enriched.groupBy("vehicle_type", F.col("pickup_ts").cast("date").alias("pickup_date")).agg(
-        F.count(F.lit(1)).alias("trips"), F.sum("trip_co2_kgs").alias("total_co2_kg")
+        F.count(F.lit(1)).alias("trips"), exact_sum(F.col("trip_co2_kgs")).alias("total_co2_kg")
     )
 
 
 def hour_day_matrix(enriched: DataFrame) -> DataFrame:
     """Per fleet, weekday and hour with trips: ``mean_kg`` and ``n``."""
     return enriched.groupBy("vehicle_type", "day_of_week", "hour_of_day").agg(
-        F.avg("trip_co2_kgs").alias("mean_kg"), F.count(F.lit(1)).alias("n")
+        exact_mean(F.col("trip_co2_kgs")).alias("mean_kg"), F.count(F.lit(1)).alias("n")
     )
 
 

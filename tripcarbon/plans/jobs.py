@@ -555,7 +555,7 @@ def monthly_series_multi_year(spark: SparkSession, folder: str) -> DataFrame:
     trips = warehouse_for(spark, folder).trips(MULTI_YEAR)
     return trips.groupBy(
         "vehicle_type", pickup_year("pickup_ts").alias("pickup_year"), F.col("month_of_year").alias("month")
-    ).agg(F.sum("trip_co2_kgs").alias("total_co2_kg"), F.count(F.lit(1)).alias("trips"))
+    ).agg(reports.exact_sum(F.col("trip_co2_kgs")).alias("total_co2_kg"), F.count(F.lit(1)).alias("trips"))
 
 
 def largest_trip_per_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -620,5 +620,5 @@ def zone_monthly_co2(spark: SparkSession, folder: str) -> DataFrame:
     return (
         _union(parts)
         .groupBy("vehicle_type", "pu_location_id", F.col("month_of_year").alias("month"))
-        .agg(F.count(F.lit(1)).alias("trips"), F.sum("trip_co2_kgs").alias("total_co2_kg"))
+        .agg(F.count(F.lit(1)).alias("trips"), reports.exact_sum(F.col("trip_co2_kgs")).alias("total_co2_kg"))
     )

@@ -153,7 +153,7 @@ class CleanTripStream:
         )
         monthly = trips.groupBy(F.col("month_of_year").alias("month")).agg(
             F.count(F.lit(1)).alias("trips"),
-            F.sum("trip_co2_kgs").alias("co2_sum"),
+            F.sum(F.col("trip_co2_kgs").cast(EXACT_KG)).alias("co2_sum"),
         )
         monthly.write.mode("overwrite").parquet(f"{self.monthly_path}/batch={batch_id}")
         args = ", ".join(f"'{k}', {c}" for k, c in PERIOD_COLUMNS.items())
@@ -207,7 +207,7 @@ class CleanTripStream:
         """Per pickup month: distinct clean ``trips`` and their ``total_co2_kg``."""
         inc = self.spark.read.parquet(self.monthly_path)
         return inc.groupBy("month").agg(
-            F.sum("trips").cast("long").alias("trips"), F.sum("co2_sum").alias("total_co2_kg")
+            F.sum("trips").cast("long").alias("trips"), F.sum("co2_sum").cast("double").alias("total_co2_kg")
         )
 
     def period_means(self) -> DataFrame:
