@@ -77,14 +77,20 @@ def repeated_word_spans(keys: DataFrame, scratch: Scratch, window: int, k: int)
 
 
 def drop_repeated_passages(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW_WORDS, k: int = EDGE_WORDS
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    window: int = WINDOW_WORDS,
+    k: int = EDGE_WORDS,
+    keep_layout: bool = False,
 ) -> DataFrame:
     """Remove every word in a window of ``window`` words that also starts in an earlier document.
 
     Words are runs of anything but ASCII white space. Windows are compared as
     they are in the input, not in what is left of it. Returns all rows with
     the remaining words joined by single spaces, and the columns ``n_words``
-    and ``n_removed`` (words before, and removed).
+    and ``n_removed`` (words before, and removed). With ``keep_layout``, texts
+    that lose nothing stay as they are, line ends included.
 
     A null text counts as empty. Rows without id come last, and rows with one
     id are one document to each other: neither removes words from the other.
@@ -96,4 +102,5 @@ def drop_repeated_passages(
     scratch.drop("on_paths", "paths", "windows", "first")
     without = F.arrow_udf(_without, "struct<text string, n_words long, n_removed long>")
     left = keys.join(cut, "row", "left").withColumn("left", without(F.col("text").cast("binary"), "cut"))
-    return rows_with(left, text_col, F.col("left.text"), n_words=F.col("left.n_words"), n_removed=F.col("left.n_removed"))
+    text = F.when(F.lit(keep_layout) & F.col("cut").isNull(), F.col("text")).otherwise(F.col("left.text"))
+    return rows_with(left, text_col, text, n_words=F.col("left.n_words"), n_removed=F.col("left.n_removed"))
