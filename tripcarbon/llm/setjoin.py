@@ -9,10 +9,11 @@ under single shingles would hold every document with a common passage; those
 under four hold similar sets only, and two sets at the threshold miss each
 other on all lists with a chance of 3e-11.
 
-Equal sets are one node from the start. Each list is first compared with one
-of its sets, which settles groups of copies of any size in linear time; only
-sets of one list that are still apart then are compared with each other. All
-comparisons count the common shingles exactly.
+Equal sets are one node from the start. Each list is first compared with its
+most central set, which settles most of a group of copies in linear time. Two
+sets that are still apart then can only be similar if they share something
+that this head lacks, or if their sizes allow it; only such pairs are compared
+as well. All comparisons count the common shingles exactly.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripcarbon.llm.components import connected
@@ -34,6 +35,7 @@ from tripcarbon.llm.spans import keyed
 SHINGLE_WORDS = 5
 PERCENT = 75
 LISTS, CHOSEN = 64, 4
+SPARE, FREQUENT = 16, 16
 _U = np.uint64
 _FACTORS = mix(np.arange(1, LISTS * CHOSEN + 1, dtype=_U) * _U(0xA24BAED4963EE407)) | _U(1)
 
@@ -90,21 +92,73 @@ def _packed(text: pa.Array) -> pa.Array:
     return pa.array([shingles(t).tobytes() for t in text.to_pylist()], pa.binary())
 
 
-def _common(a: pa.Array, b: pa.Array) -> pa.Array:
-    """How many shingles two packed sets share."""
-    counts = []
+def _compare(a: pa.Array, b: pa.Array) -> pa.Array:
+    """How many shingles two packed sets share, and those of ``b`` that a set similar to it may share beyond ``a``.
+
+    A set similar to ``b`` has three quarters of it. What it doesn't get from
+    ``a`` it must share of the rest; then it shares ``SPARE + 1`` of the first few, or all that it needs.
+    ``needs``: how many it must share at least.
+    """
+    common, extra, needs = [], [], []
     for x, y in zip(a, b, strict=True):
-        both = np.concatenate([np.frombuffer(x.as_buffer(), _U), np.frombuffer(y.as_buffer(), _U)])
-        both.sort(kind="stable")
-        counts.append(int((both[1:] == both[:-1]).sum()))
-    return pa.array(counts, pa.int64())
+        x, y = np.frombuffer(x.as_buffer(), _U), np.frombuffer(y.as_buffer(), _U)
+        rest = y[~np.isin(y, x, assume_unique=True)]
+        common.append(len(y) - len(rest))
+        needed = max(1, -(-PERCENT * len(y) // 100) - common[-1])
+        extra.append(rest[: max(0, len(rest) - needed + 1 + SPARE)].view(np.int64))
+        needs.append(needed)
+    ends = np.cumsum([0, *map(len, extra)])
+    rest = pa.array(np.concatenate(extra) if extra else np.zeros(0, np.int64))
+    lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rest)
+    return pa.StructArray.from_arrays([pa.array(common, pa.int64()), lists, pa.array(needs, pa.int64())], ["common", "extra", "needs"])
+
 
+def _similar(common: str, n_a: str, n_b: str) -> Column:
+    return (100 + PERCENT) * F.col(common) >= PERCENT * (F.col(n_a) + F.col(n_b))
 
-def _links(pairs: DataFrame, contents: DataFrame) -> DataFrame:
-    """Those pairs (a, b) whose sets are similar."""
+
+def _compared(pairs: DataFrame, contents: DataFrame) -> DataFrame:
+    """Pairs (a, b) with their sizes and what ``_compare`` finds."""
     side = lambda c: contents.select(F.col("set").alias(c), F.col("n").alias(f"n_{c}"), F.col("packed").alias(f"set_{c}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("common", F.arrow_udf(_common, "long")("set_a", "set_b"))
-    return both.where(100 * F.col("common") >= PERCENT * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b")
+    compare = F.arrow_udf(_compare, "struct<common long, extra array<long>, needs long>")("set_a", "set_b")
+    both = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("found", compare)
+    return both.select("a", "b", "n_a", "n_b", "found.common", "found.extra", "found.needs")
+
+
+def _without_frequent(beyond: DataFrame) -> DataFrame:
+    """Leave out shingles that many sets have beyond one head, such as those of a second common passage.
+
+    Only sets that must share more than ``SPARE`` shingles, and have no more frequent ones than that, leave theirs
+    out: each similar set then still shares another.
+    """
+    often = beyond.groupBy("head", "shingle").agg(F.count("*").alias("times")).where(F.col("times") > FREQUENT)
+    marked = beyond.join(often, ["head", "shingle"], "left")
+    found = F.count("times").over(Window.partitionBy("head", "set"))
+    left_out = F.col("times").isNotNull() & (F.col("needs") > SPARE) & (F.col("found") <= SPARE)
+    return marked.withColumn("found", found).where(~left_out).drop("times", "found")
+
+
+def _still_possible(stars: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs of sets that were compared with one head, are apart still, and may be similar.
+
+    Two sets share at most what either shares with the head, plus what both
+    have beyond it. So a pair is similar only if the first is enough for their
+    sizes, or if they share some of the latter.
+    """
+    root_of = lambda c: roots.select(F.col("node").alias(c), F.col("root").alias(f"root_{c}"))
+    placed = stars.join(root_of("b"), "b", "left").join(root_of("a"), "a", "left")
+    own, heads = F.coalesce("root_b", "b"), F.coalesce("root_a", "a")
+    placed = placed.select(F.col("a").alias("head"), F.col("b").alias("set"), F.col("n_b").alias("n"), "common", "extra", "needs", own.alias("root"), (own != heads).alias("apart"))
+    named = lambda df, c: df.select("head", *[F.col(x).alias(f"{x}_{c}") for x in ("set", "n", "common", "root")], *[x for x in df.columns if x == "shingle"])
+    sizes = (100 * F.col("n_x") >= PERCENT * F.col("n_y")) & (100 * F.col("n_y") >= PERCENT * F.col("n_x"))
+    differ = (F.col("root_x") != F.col("root_y")) & sizes
+    from_head = F.least("common_x", "common_y")
+    enough = (100 + PERCENT) * from_head >= PERCENT * (F.col("n_x") + F.col("n_y"))
+    pair = (F.least("set_x", "set_y").alias("a"), F.greatest("set_x", "set_y").alias("b"))
+    by_size = named(placed.where("apart"), "x").join(named(placed, "y"), "head").where(differ & enough).select(*pair)
+    beyond = _without_frequent(placed.withColumn("shingle", F.explode("extra")).drop("extra"))
+    by_rest = named(beyond.where("apart"), "x").join(named(beyond, "y"), ["head", "shingle"]).where(differ).select(*pair)
+    return by_size.unionByName(by_rest).distinct()
 
 
 def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -120,37 +174,31 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     texts = keys.select("doc", "row", F.col("text").cast("binary").alias("text"))
     sets = scratch.keep(texts.mapInArrow(_sets, "doc long, row long, n long, set long, keys array<long>"), "sets")
 
-    entries = sets.select(F.explode("keys").alias("key"), "set", "n")
-    shared = entries.groupBy("key").agg(F.min("set").alias("head"), F.max("set").alias("last")).where("head < last")
-    shared = scratch.keep(shared.select("key", "head"), "shared")
-    lists = scratch.keep(entries.join(shared, "key").distinct(), "lists")
+    entries = sets.select(F.explode("keys").alias("key"), "set")
+    shared = entries.groupBy("key").agg(F.min("set").alias("a"), F.max("set").alias("b")).where("a < b").select("key")
+    lists = scratch.keep(entries.join(scratch.keep(shared, "shared"), "key").distinct(), "lists")
+    # The head of a list is the set that meets most others on its lists: of a group of copies, the original.
+    lengths = scratch.keep(lists.groupBy("key").agg(F.count("*").alias("length")), "lengths")
+    met = scratch.keep(lists.join(lengths, "key").groupBy("set").agg(F.sum("length").alias("met")), "met")
+    head = F.max(F.struct("met", "set")).alias("head")
+    heads = scratch.keep(lists.join(met, "set").groupBy("key").agg(head).select("key", F.col("head.set").alias("a")), "heads")
 
-    members = scratch.keep(lists.select("set").distinct(), "members")
-    one = sets.join(members, "set", "left_semi").groupBy("set").agg(F.min(F.struct("row", "n")).alias("one"))
+    one = sets.join(met, "set", "left_semi").groupBy("set").agg(F.min(F.struct("row", "n")).alias("one"))
     one = scratch.keep(one.select("set", "one.row", "one.n"), "one")
     packed = F.arrow_udf(_packed, "binary")("text")
     contents = texts.join(one, "row").dropDuplicates(["set"]).select("set", "n", "text")
     contents = scratch.keep(contents.select("set", "n", packed.alias("packed")), "contents")
 
-    pairs = lists.where("set != head").select(F.col("head").alias("a"), F.col("set").alias("b")).distinct()
-    links = scratch.keep(_links(pairs, contents), "links")
-    roots = connected(links, scratch, "roots")
-
-    root = F.coalesce("root", "set")
-    placed = lists.join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn("root", root)
-    placed = scratch.keep(placed, "placed")
-    heads = placed.where("set = head").select("key", F.col("root").alias("head_root"))
-    apart = placed.join(heads, "key").where("root != head_root")
-    apart = apart.select("key", F.col("set").alias("a"), F.col("root").alias("root_a"), F.col("n").alias("n_a"))
-    alike = (100 * F.col("n") >= PERCENT * F.col("n_a")) & (100 * F.col("n_a") >= PERCENT * F.col("n"))
-    rest = apart.join(placed.where("set != head"), "key").where((F.col("root") != F.col("root_a")) & alike)
-    rest = rest.select(F.least("a", "set").alias("a"), F.greatest("a", "set").alias("b")).distinct()
-    more = scratch.keep(_links(rest, contents), "more")
-    roots = connected(links.unionByName(more), scratch, "all_roots")
-    scratch.drop("lists", "placed", "contents", "members", "one", "shared")
+    pairs = lists.join(heads, "key").where("a != set").select("a", F.col("set").alias("b")).distinct()
+    stars = scratch.keep(_compared(pairs, contents), "stars")
+    links = stars.where(_similar("common", "n_a", "n_b")).select("a", "b")
+    rest = scratch.keep(_still_possible(stars, connected(links, scratch, "near")), "rest")
+    more = _compared(rest, contents).where(_similar("common", "n_a", "n_b")).select("a", "b")
+    roots = connected(links.unionByName(scratch.keep(more, "more")), scratch, "roots")
+    scratch.drop("lists", "shared", "lengths", "met", "heads", "one", "contents", "stars", "rest", "more")
 
     named = sets.select("doc", "row", "n", "set").join(roots.withColumnRenamed("node", "set"), "set", "left")
-    named = scratch.keep(named.withColumn("root", root).drop("set"), "named")
+    named = scratch.keep(named.withColumn("root", F.coalesce("root", "set")).drop("set"), "named")
     first = scratch.keep(named.where("n > 0").groupBy("root").agg(F.min("doc").alias("first")), "first_docs")
     group = F.when(F.col("n") > 0, F.col("first")).otherwise(F.col("doc"))
     group = F.when(group < 2**63 - 1, group)
