@@ -153,11 +153,13 @@ def _still_possible(stars: DataFrame, roots: DataFrame) -> DataFrame:
     sizes = (100 * F.col("n_x") >= PERCENT * F.col("n_y")) & (100 * F.col("n_y") >= PERCENT * F.col("n_x"))
     differ = (F.col("root_x") != F.col("root_y")) & sizes
     from_head = F.least("common_x", "common_y")
-    enough = (100 + PERCENT) * from_head >= PERCENT * (F.col("n_x") + F.col("n_y"))
+    beyond_head = F.least(F.col("n_x") - F.col("common_x"), F.col("n_y") - F.col("common_y"))
+    at_least = PERCENT * (F.col("n_x") + F.col("n_y"))
+    enough, possible = (100 + PERCENT) * from_head >= at_least, (100 + PERCENT) * (from_head + beyond_head) >= at_least
     pair = (F.least("set_x", "set_y").alias("a"), F.greatest("set_x", "set_y").alias("b"))
     by_size = named(placed.where("apart"), "x").join(named(placed, "y"), "head").where(differ & enough).select(*pair)
     beyond = _without_frequent(placed.withColumn("shingle", F.explode("extra")).drop("extra"))
-    by_rest = named(beyond.where("apart"), "x").join(named(beyond, "y"), ["head", "shingle"]).where(differ).select(*pair)
+    by_rest = named(beyond.where("apart"), "x").join(named(beyond, "y"), ["head", "shingle"]).where(differ & possible).select(*pair)
     return by_size.unionByName(by_rest).distinct()
 
 
@@ -192,10 +194,23 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     pairs = lists.join(heads, "key").where("a != set").select("a", F.col("set").alias("b")).distinct()
     stars = scratch.keep(_compared(pairs, contents), "stars")
     links = stars.where(_similar("common", "n_a", "n_b")).select("a", "b")
-    rest = scratch.keep(_still_possible(stars, connected(links, scratch, "near")), "rest")
+    near = scratch.keep(connected(links, scratch, "near_roots"), "near")
+
+    # Lists whose sets are apart still are judged by the most central head that any of their sets has met.
+    placed = lists.join(near.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
+    open_lists = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    open_lists = scratch.keep(lists.join(open_lists.select("key"), "key"), "open_lists")
+    known = scratch.keep(heads.join(met.withColumnRenamed("set", "a"), "a").select("key", F.struct("met", "a").alias("best")), "known")
+    best = scratch.keep(lists.join(known, "key").groupBy("set").agg(F.max("best").alias("best")), "best")
+    widest = scratch.keep(open_lists.join(best, "set").groupBy("key").agg(F.max("best").alias("best")), "widest")
+    pairs = open_lists.join(widest.select("key", F.col("best.a").alias("a")), "key").select("a", F.col("set").alias("b"))
+    judged = scratch.keep(_compared(pairs.distinct(), contents), "judged")
+    rest = scratch.keep(_still_possible(judged, near), "rest")
     more = _compared(rest, contents).where(_similar("common", "n_a", "n_b")).select("a", "b")
+    links = links.unionByName(judged.where(_similar("common", "n_a", "n_b")).select("a", "b"))
     roots = connected(links.unionByName(scratch.keep(more, "more")), scratch, "roots")
-    scratch.drop("lists", "shared", "lengths", "met", "heads", "one", "contents", "stars", "rest", "more")
+    scratch.drop("lists", "shared", "lengths", "met", "heads", "one", "contents", "stars")
+    scratch.drop("near", "open_lists", "known", "best", "widest", "judged", "rest", "more")
 
     named = sets.select("doc", "row", "n", "set").join(roots.withColumnRenamed("node", "set"), "set", "left")
     named = scratch.keep(named.withColumn("root", F.coalesce("root", "set")).drop("set"), "named")
