@@ -25,7 +25,7 @@ class Scratch:
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` under ``name`` and return the stored table."""
-        df.write.parquet(self.path(name))
+        df.write.option("compression", "zstd").parquet(self.path(name))
         self._written.add(name)
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 

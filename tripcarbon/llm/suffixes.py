@@ -57,11 +57,12 @@ def repeated_byte_spans(keys: DataFrame, scratch: Scratch, window: int, k: int)
     one = F.min(F.struct("row", "start", "n_windows")).alias("one")
     second = scratch.keep(after_first.groupBy("anchor", "span").agg(F.count("*").alias("n"), one), "second")
     length = F.col("n_windows") + F.lit(window - 1)
-    whole = after_first.join(second.where("n > 1").select("anchor", "span"), ["anchor", "span"]).select(
-        "row", "start", length.alias("length")
-    )
+    whole = after_first.join(second.where("n > 1").select("anchor", "span"), ["anchor", "span"])
+    whole = scratch.keep(whole.select("row", "start", length.alias("length")), "whole")
+    scratch.drop("after_first")
     unsettled = second.join(many(second, "anchor"), "anchor").select("one.row", "one.start", "one.n_windows")
-    third = scratch.keep(windows_of(keys, unsettled, _bytes, window), "third")
+    third = scratch.keep(windows_of(keys, unsettled, _bytes, window).drop("doc"), "third")
+    scratch.drop("second")
     equal = scratch.keep(many(third, "window"), "equal")
     single = third.join(equal, "window").select("row", "start", F.lit(window).cast("long").alias("length"))
     return whole.unionByName(single)
@@ -83,7 +84,7 @@ def drop_repeated_bytes(
     keys = keyed(docs, id_col, text_col)
     scratch = Scratch(docs.sparkSession, "bytes")
     cut = scratch.keep(spans_by_row(repeated_byte_spans(keys, scratch, window, k)), "cut")
-    scratch.drop("after_first", "second", "third", "equal")
+    scratch.drop("whole", "third", "equal")
     without = F.arrow_udf(_without, "struct<rest binary, n_bytes long, n_removed long, n_spans long>")
     left = keys.join(cut, "row", "left").withColumn("left", without(F.col("text").cast("binary"), "cut"))
     more = {c: F.col(f"left.{c}") for c in ("n_bytes", "n_removed", "n_spans")}
