@@ -58,7 +58,12 @@ class WordTokens(dict):
         self._tokenizer.encode_special_tokens = True
 
     def __missing__(self, word: bytes) -> bytes:
-        packed = np.array(self._tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        text = word.decode()
+        if text[-1] in ".," and text[-2:-1].isalpha():
+            # Letters never share a token with a mark after them; so the word is often known without its mark.
+            packed = self[word[:-1]] + self[word[-1:]]
+        else:
+            packed = np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if len(self) >= self._remember:
             self.clear()
         if len(word) <= 64:
