@@ -131,7 +131,7 @@ def test_cleaning_collapses_repeats_before_the_shuffle(spark):
     assert "HashAggregate" in plan[exchange:]  # the partial aggregate sits below the shuffle
 
 
-def test_lookup_pairing_needs_no_join(spark):
+def test_lookup_pairing_never_shuffles_trips_twice(spark):
     from edge_rows import lookup
 
     from tripcarbon.operators.enrich import enrich_joined, enrich_with_factor
@@ -142,7 +142,7 @@ def test_lookup_pairing_needs_no_join(spark):
     scalar = _plan(enrich_with_factor(clean, cols, lookup(spark), "yellow_taxi"))
     joined = _plan(enrich_joined(clean, cols, lookup(spark), "yellow_taxi"))
     assert "Subquery" in scalar and "Join" not in scalar
-    assert "Generate" in joined and "Join" not in joined
+    assert joined.count("hashpartitioning") == scalar.count("hashpartitioning")
 
 
 def test_largest_trip_does_not_sort_trips(spark):

@@ -6,8 +6,7 @@ on a bad lookup:
 * ``lookup_factor`` is an uncorrelated scalar subquery: no matching row
   gives NULL CO2 and two or more make the query fail. It adds no join.
 * ``lookup_join`` pairs each trip with every matching lookup row: no match
-  drops the fleet, k matches give k rows per trip. The matching rows are
-  counted under a fixed bound before they are shipped to the tasks.
+  drops the fleet, k matches give k rows per trip.
 """
 
 from __future__ import annotations
@@ -25,9 +24,6 @@ from tripcarbon.functions.time import (
 )
 from tripcarbon.operators.columns import TripColumns, standardize, tag_vehicle_type
 
-# Most matching lookup rows shipped to every task; the lookup is hand-kept and tiny.
-MAX_BROADCAST_LOOKUP_ROWS = 100_000
-
 # Columns of an enriched trip shared by every fleet, in report order.
 TRIP_VIEW_COLUMNS = [
     "vehicle_type",
@@ -97,24 +93,14 @@ def enrich_with_factor(
 
 
 def lookup_join(trips: DataFrame, lookup: DataFrame, vehicle_type: str) -> DataFrame:
-    """Each trip tagged with ``vehicle_type`` and paired with every matching lookup row.
-
-    The join key is the fleet's constant tag, so pairing a trip with the
-    matching lookup rows needs no join: the matching factors (at most
-    ``MAX_BROADCAST_LOOKUP_ROWS``, checked first) come back as one small
-    array from an uncorrelated scalar subquery and each trip is exploded
-    over it. No match gives an empty array and drops the trip; k matches
-    give k rows. A lookup above the bound falls back to an ordinary join
-    on the tag column, which the planner shuffles.
+    """Each trip tagged with ``vehicle_type`` and joined with every matching lookup row.
+
+    No match drops the trips, k matches give k rows per trip. The planner
+    broadcasts the few matching rows.
     """
-    rows = lookup_rows(lookup, vehicle_type)
     tagged = tag_vehicle_type(trips, vehicle_type)
-    if rows.limit(MAX_BROADCAST_LOOKUP_ROWS + 1).count() > MAX_BROADCAST_LOOKUP_ROWS:
-        return tagged.join(rows.select("vehicle_type", "co2_grams_per_mile"), "vehicle_type", "inner")
-    factors = rows.select(F.collect_list(F.struct("co2_grams_per_mile")).alias("f")).scalar()
-    return tagged.withColumn("_factor", F.explode(factors)).select(
-        *tagged.columns, F.col("_factor.co2_grams_per_mile").alias("co2_grams_per_mile")
-    )
+    factors = lookup_rows(lookup, vehicle_type).select("vehicle_type", "co2_grams_per_mile")
+    return tagged.join(factors, "vehicle_type").select(*tagged.columns, "co2_grams_per_mile")
 
 
 def enrich_joined(

@@ -57,31 +57,32 @@ def exact_sum(kg: Column) -> Column:
     return F.sum(kg.cast(EXACT_KG)).cast("double")
 
 
-def _periods_long(enriched: DataFrame, kinds: list[str]) -> DataFrame:
-    """One row per trip and kind: ``vehicle_type, kind, period, trip_co2_kgs``.
+def mean_of(total: Column, count: Column) -> Column:
+    """A mean as DOUBLE from an exact total and the number of values; NULL when there are none.
 
-    ``stack`` expands each trip in the same stage as the scan, so all kinds
-    come out of one scan and one aggregate.
+    The total is widened so that the mean keeps 16 decimals.
     """
-    args = ", ".join(f"'{k}', {PERIOD_COLUMNS[k]}" for k in kinds)
-    return enriched.select(
-        "vehicle_type",
-        "trip_co2_kgs",
-        F.expr(f"stack({len(kinds)}, {args}) AS (kind, period)"),
-    )
+    return F.when(count > 0, total.cast("decimal(38,16)") / count.cast("decimal(20,0)")).cast("double")
 
 
 def period_means(enriched: DataFrame, kinds: list[str] | None = None, min_trips: int = 0) -> DataFrame:
     """Per fleet, kind and period present: ``mean_kg`` (NULLs ignored) and ``n`` (all trips).
 
     Only periods with more than ``min_trips`` trips are kept (by default
-    every period that has a trip).
+    every period that has a trip). Trips are first added up by all periods at
+    once, and only these few thousand groups are expanded to one row per kind.
     """
     kinds = kinds or list(PERIOD_COLUMNS)
+    groups = enriched.groupBy("vehicle_type", *[PERIOD_COLUMNS[k] for k in kinds]).agg(
+        F.sum(F.col("trip_co2_kgs").cast(EXACT_KG)).alias("total"),
+        F.count("trip_co2_kgs").alias("values"),
+        F.count(F.lit(1)).alias("trips"),
+    )
+    args = ", ".join(f"'{k}', {PERIOD_COLUMNS[k]}" for k in kinds)
     means = (
-        _periods_long(enriched, kinds)
+        groups.select("vehicle_type", "total", "values", "trips", F.expr(f"stack({len(kinds)}, {args}) AS (kind, period)"))
         .groupBy("vehicle_type", "kind", "period")
-        .agg(exact_mean(F.col("trip_co2_kgs")).alias("mean_kg"), F.count(F.lit(1)).alias("n"))
+        .agg(mean_of(F.sum("total"), F.sum("values")).alias("mean_kg"), F.sum("trips").alias("n"))
     )
     return means.where(F.col("n") > F.lit(int(min_trips)))
 
@@ -164,27 +165,51 @@ def largest_trip(enriched: DataFrame, group_cols: list[str] | None = None) -> Da
     CO2 is all NULL gets NULLs. Written as two hash aggregates joined on the
     group key instead of one maximum over a (kg, miles) struct: a struct
     maximum can only run as a sort-based aggregate, which would sort every
-    trip inside every task. The per-group maxima have one row per group,
-    so adaptive execution broadcasts them when they are small.
+    trip inside every task. The maxima, one row per fleet and calendar group,
+    are broadcast, so no trip is shuffled.
     """
     keep = ["vehicle_type", *(group_cols or [])]
     trips = enriched.select(*keep, "trip_co2_kgs", "trip_distance")
     top = trips.groupBy(*keep).agg(F.max("trip_co2_kgs").alias("top_kg"), F.count(F.lit(1)).alias("n"))
-    t, m = trips.alias("t"), top.alias("m")
-    # Null-safe on the CO2 too, so a group whose CO2 is all NULL still meets its
-    # maximum (NULL) and keeps its row; its distance is then blanked.
-    on = [F.col(f"t.{k}").eqNullSafe(F.col(f"m.{k}")) for k in keep]
-    on.append(F.col("t.trip_co2_kgs").eqNullSafe(F.col("m.top_kg")))
+    same = lambda a, b: [F.col(f"{a}.{k}").eqNullSafe(F.col(f"{b}.{k}")) for k in keep]
+    t, m = trips.where("trip_co2_kgs IS NOT NULL").alias("t"), F.broadcast(top).alias("m")
     best = (
-        t.join(m, on, "inner")
-        .groupBy(*[F.col(f"m.{k}").alias(k) for k in keep], F.col("m.top_kg"), F.col("m.n"))
+        t.join(m, [*same("t", "m"), F.col("t.trip_co2_kgs") == F.col("m.top_kg")])
+        .groupBy(*[F.col(f"m.{k}").alias(k) for k in keep])
         .agg(F.max("t.trip_distance").alias("miles"))
     )
-    return best.select(
-        *keep,
-        F.col("top_kg").alias("trip_co2_kgs"),
-        F.when(F.col("top_kg").isNotNull(), F.col("miles")).alias("trip_distance"),
-        "n",
+    return (
+        top.alias("m")
+        .join(F.broadcast(best).alias("b"), same("m", "b"), "left")
+        .select(*[f"m.{k}" for k in keep], F.col("top_kg").alias("trip_co2_kgs"), F.col("miles").alias("trip_distance"), "n")
+    )
+
+
+UNKNOWN_ZONES = (264, 265)
+
+
+def zone_extremes(enriched: DataFrame, zones: DataFrame, min_trips: int = 30) -> DataFrame:
+    """Per fleet, the pickup zones with the highest and the lowest mean CO2 per trip, with their names.
+
+    ``enriched`` has ``vehicle_type``, ``pu_location_id`` and ``trip_co2_kgs``.
+    Zones with fewer than ``min_trips`` trips, and the ids of unknown zones,
+    take no part. Ties go to the lower zone; a mean that is NULL ranks last at
+    both ends. Zones missing from ``zones`` can win; their names are NULL.
+    """
+    means = (
+        enriched.where(~F.col("pu_location_id").isin(*UNKNOWN_ZONES))
+        .groupBy("vehicle_type", F.col("pu_location_id").alias("zone_id"))
+        .agg(exact_mean(F.col("trip_co2_kgs")).alias("mean_kg"), F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") >= min_trips)
+    )
+    fleet = Window.partitionBy("vehicle_type")
+    picked = None
+    for role, order in (("heaviest", F.col("mean_kg").desc_nulls_last()), ("lightest", F.col("mean_kg").asc_nulls_last())):
+        first = F.row_number().over(fleet.orderBy(order, "zone_id"))
+        one = means.withColumn("place", first).where("place = 1").withColumn("role", F.lit(role))
+        picked = one if picked is None else picked.unionByName(one)
+    return picked.join(zones.select("zone_id", "borough", "zone_name"), "zone_id", "left").select(
+        "vehicle_type", "role", "zone_id", "borough", "zone_name", "mean_kg", "n"
     )
 
 

@@ -51,12 +51,34 @@ def try_read_table(spark: SparkSession, folder: str, table: str) -> DataFrame |
 
 
 def read_fleet_raw(spark: SparkSession, folder: str, fleet: Fleet) -> DataFrame | None:
-    """Every delivered row of the fleet, stacked; None when none of its files is there."""
-    parts = [df for df in (try_read_table(spark, folder, t) for t in fleet.deliveries) if df is not None]
+    """Every delivered row of the fleet, stacked; None when none of its files is there.
+
+    Fails when a later delivery is there but the main one is missing: its rows
+    alone must not pass for the whole year.
+    """
+    tables = {t: try_read_table(spark, folder, t) for t in fleet.deliveries}
+    parts = [df for df in tables.values() if df is not None]
     if not parts:
         return None
+    if tables[fleet.deliveries[0]] is None:
+        raise FileNotFoundError(f"{table_path(folder, fleet.deliveries[0])} is missing, but later deliveries are there")
     return stack_deliveries(*parts)
 
 
+def delivered_files(spark: SparkSession, folder: str) -> frozenset[tuple[str, int, int]]:
+    """Path, size and time of change of every trip file delivered to ``folder``."""
+    found = set()
+    for table in (t for fleet in FLEETS for t in fleet.deliveries):
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, table))
+        store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if not store.exists(path):
+            continue
+        files = store.listFiles(path, True)
+        while files.hasNext():
+            f = files.next()
+            found.add((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return frozenset(found)
+
+
 def read_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, LOOKUP_TABLE)

@@ -31,7 +31,7 @@ from tripcarbon.operators import cleaning, quality, reports
 from tripcarbon.operators.cleaning import CleaningRules
 from tripcarbon.operators.columns import resolve_columns, standardize
 from tripcarbon.operators.columns import tag_vehicle_type as tag_expr
-from tripcarbon.operators.enrich import lookup_factor, lookup_rows
+from tripcarbon.operators.enrich import enrich_with_factor, lookup_factor, lookup_rows
 from tripcarbon.operators.enrich import lookup_join as lookup_join_op
 from tripcarbon.operators.merge import MONTH_PARTITIONS, merge_new_rows, with_month_partitions
 from tripcarbon.plans.fleets import (
@@ -43,7 +43,7 @@ from tripcarbon.plans.fleets import (
     read_lookup,
     read_table,
 )
-from tripcarbon.plans.pipeline import EmissionsPipeline, clean_summary
+from tripcarbon.plans.pipeline import EmissionsPipeline, clean_summary, enriched_tests
 from tripcarbon.plans.warehouse import warehouse_for
 from tripcarbon.sources.deliveries import read_monthly_files, schema_drift, stack_deliveries
 from tripcarbon.sources.lookup import read_lookup_csv
@@ -74,26 +74,26 @@ def _fleets_raw(spark: SparkSession, folder: str):
 
 def load_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Write one raw table per fleet from all its deliveries; ``vehicle_type, raw_rows``."""
-    pipeline = EmissionsPipeline(spark, StageTables.fresh(spark, "load"))
+    pipeline = EmissionsPipeline(spark, StageTables.of_job(spark, "load", folder))
     return pipeline.load({f.name: read_fleet_raw(spark, folder, f) for f in FLEETS})
 
 
 def clean_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Clean each fleet into a clean table; counts before and after and the four leftover checks."""
-    pipeline = EmissionsPipeline(spark, StageTables.fresh(spark, "clean"))
+    pipeline = EmissionsPipeline(spark, StageTables.of_job(spark, "clean", folder))
     return pipeline.clean({f.name: read_fleet_raw(spark, folder, f) for f in FLEETS})
 
 
 def enrich_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Every clean trip of both fleets with CO2 (scalar factor), speed and calendar parts (weeks 0-52)."""
-    pipeline = EmissionsPipeline(spark, StageTables.fresh(spark, "enrich"))
+    pipeline = EmissionsPipeline(spark, StageTables.of_job(spark, "enrich", folder))
     pipeline.enrich(read_lookup(spark, folder), {f.name: read_fleet_raw(spark, folder, f) for f in FLEETS})
     return pipeline.enriched()
 
 
 def enrich_trips_joined(spark: SparkSession, folder: str) -> DataFrame:
     """Clean trips paired with matching lookup rows, with CO2, speed and calendar parts (ISO weeks)."""
-    pipeline = EmissionsPipeline(spark, StageTables.fresh(spark, "enrich-joined"), week_base=1, joined=True)
+    pipeline = EmissionsPipeline(spark, StageTables.of_job(spark, "enrich-joined", folder), week_base=1, joined=True)
     pipeline.enrich(read_lookup(spark, folder), {f.name: read_fleet_raw(spark, folder, f) for f in FLEETS})
     return pipeline.enriched()
 
@@ -101,25 +101,19 @@ def enrich_trips_joined(spark: SparkSession, folder: str) -> DataFrame:
 def check_enriched_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Not-NULL CO2 and 0-52 week tests per fleet; fails the run when a test fails."""
     wh = warehouse_for(spark, folder)
-    pipeline = EmissionsPipeline(spark, wh.stages)
-    for fleet in FLEETS:
-        wh.enriched(fleet)
-    results = pipeline.tests()
+    results = enriched_tests({f.vehicle_type: wh.enriched(f) for f in FLEETS}, spark)
     quality.assert_passed(results, "enriched-table tests")
     return results
 
 
 def emissions_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per fleet: the largest trip and the heaviest and lightest hour, day, week and month."""
-    wh = warehouse_for(spark, folder)
-    for fleet in FLEETS:
-        wh.enriched(fleet)
-    return EmissionsPipeline(spark, wh.stages).report()
+    return reports.report_rows(warehouse_for(spark, folder).trips())
 
 
 def emissions_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """Run load, clean, enrich, tests and monthly totals into fresh stage tables; return the report."""
-    pipeline = EmissionsPipeline(spark, StageTables.fresh(spark, "end-to-end"))
+    pipeline = EmissionsPipeline(spark, StageTables.of_job(spark, "end-to-end", folder))
     return pipeline.run({f.name: read_fleet_raw(spark, folder, f) for f in FLEETS}, read_lookup(spark, folder))
 
 
@@ -130,7 +124,7 @@ def fleet_monthly_co2(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_clean_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Yellow clean table built from the first delivery, then the late delivery merged in."""
-    stages = StageTables.fresh(spark, "incremental")
+    stages = StageTables.of_job(spark, "incremental", folder)
     first = read_table(spark, folder, "yellow_tripdata")
     late = read_table(spark, folder, "yellow_tripdata_late")
     # The yellow raw layout stores passenger counts as DOUBLE (the late delivery's type).
@@ -186,7 +180,7 @@ def clean_trips_multi_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_trips_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     """Clean trips written per fleet partitioned by pickup year and month; rows per partition read back."""
-    stages = StageTables.fresh(spark, "partitioned")
+    stages = StageTables.of_job(spark, "partitioned", folder)
     parts = []
     for fleet, raw, cols in _fleets_raw(spark, folder):
         clean = cleaning.clean_trips(raw, cols).withColumns(
@@ -585,7 +579,7 @@ def avg_speed_by_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 def co2_not_null_test(spark: SparkSession, folder: str, lookup: DataFrame) -> DataFrame:
     """Per fleet: enriched ``rows``, ``failures`` with NULL CO2 and ``passed``, enriching with ``lookup``."""
-    pipeline = EmissionsPipeline(spark, StageTables.fresh(spark, "not-null"))
+    pipeline = EmissionsPipeline(spark, StageTables.of_job(spark, "not-null", folder))
     pipeline.enrich(lookup, {f.name: read_fleet_raw(spark, folder, f) for f in FLEETS})
     trips = pipeline.enriched()
     return quality.not_null_failures(trips, "trip_co2_kgs", ["vehicle_type"]).select(
@@ -595,7 +589,7 @@ def co2_not_null_test(spark: SparkSession, folder: str, lookup: DataFrame) -> Da
 
 def load_lookup(spark: SparkSession, csv_path: str) -> DataFrame:
     """Read the lookup CSV with declared types into a ``vehicle_emissions`` table; returns the table."""
-    stages = StageTables.fresh(spark, "lookup")
+    stages = StageTables.of_job(spark, "lookup", csv_path)
     return stages.replace("vehicle_emissions", read_lookup_csv(spark, csv_path))
 
 
@@ -622,3 +616,25 @@ def zone_monthly_co2(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("vehicle_type", "pu_location_id", F.col("month_of_year").alias("month"))
         .agg(F.count(F.lit(1)).alias("trips"), reports.exact_sum(F.col("trip_co2_kgs")).alias("total_co2_kg"))
     )
+
+
+def zone_extremes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per fleet, the pickup zones with the highest and lowest mean CO2 per trip, of those with 30 trips or more."""
+    wh = warehouse_for(spark, folder)
+    found = [t for t in (wh.enriched(f) for f in FLEETS) if t is not None]
+    trips = _union([t.select("vehicle_type", "pu_location_id", "trip_co2_kgs") for t in found])
+    return reports.zone_extremes(trips, read_table(spark, folder, "taxi_zones"))
+
+
+def fleet_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
+    """CO2 totals per fleet, year and month of 2015-2024, history included, beside those of the year before."""
+    parts = []
+    for fleet, raw, _ in _fleets_raw(spark, folder):
+        whole = stack_deliveries(raw, read_table(spark, folder, f"{fleet.name}_tripdata_history"))
+        cols = resolve_columns(whole, fleet.name)
+        clean = cleaning.clean_trips(whole, cols, MULTI_YEAR)
+        trips = enrich_with_factor(clean, cols, read_lookup(spark, folder), fleet.vehicle_type)
+        parts.append(trips.select("vehicle_type", pickup_year("pickup_ts").cast("long").alias("pickup_year"), F.col("month_of_year").cast("long").alias("month"), "trip_co2_kgs"))
+    totals = _union(parts).groupBy("vehicle_type", "pickup_year", "month").agg(reports.exact_sum(F.col("trip_co2_kgs")).alias("total_co2_kg"))
+    before = totals.select("vehicle_type", (F.col("pickup_year") + 1).alias("pickup_year"), "month", F.col("total_co2_kg").alias("previous_year_kg"))
+    return totals.join(before, ["vehicle_type", "pickup_year", "month"], "left")

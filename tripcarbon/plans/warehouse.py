@@ -1,11 +1,11 @@
 """Stage tables built once per delivery folder and shared by the reports.
 
-Most reports start from the same enriched trips. Recomputing the cleaning
+Most reports start from the same clean trips. Recomputing the cleaning
 (a shuffle on every column of every trip) for each report would dominate
 their cost, so the first report that needs a fleet's clean or enriched
 trips writes them as stage tables under the shared folder, and every later
 report in the same Spark application reads those tables, pruned to the
-columns it needs. Writing instead of caching in executor memory means a
+columns it needs, until a delivered file is added or changed. Writing instead of caching in executor memory means a
 lost executor costs nothing: the tables are on shared storage.
 """
 
@@ -15,12 +15,11 @@ import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripcarbon.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_trips
-from tripcarbon.operators.columns import STANDARD_NAMES, resolve_columns
+from tripcarbon.operators.columns import resolve_columns
 from tripcarbon.operators.enrich import enrich_joined, enrich_with_factor, trip_view
-from tripcarbon.plans.fleets import FLEETS, Fleet, read_fleet_raw, read_lookup
+from tripcarbon.plans.fleets import FLEETS, Fleet, delivered_files, read_fleet_raw, read_lookup
 from tripcarbon.sources.tables import StageTables
 
 _LOCK = threading.Lock()
@@ -35,6 +34,7 @@ class TripWarehouse:
         self.folder = folder
         self.stages = stages or StageTables.fresh(spark, "warehouse")
         self._lock = threading.RLock()
+        self._built_from: dict[str, frozenset] = {}
 
     # ---- inputs --------------------------------------------------------------
     def raw(self, fleet: Fleet) -> DataFrame | None:
@@ -47,11 +47,13 @@ class TripWarehouse:
     # ---- stages --------------------------------------------------------------
     def _materialize(self, name: str, build) -> DataFrame | None:
         with self._lock:
-            if self.stages.exists(name):
+            now = delivered_files(self.spark, self.folder)
+            if self.stages.exists(name) and self._built_from.get(name) == now:
                 return self.stages.read(name)
             df = build()
             if df is None:
                 return None
+            self._built_from[name] = now
             return self.stages.replace(name, df)
 
     @staticmethod
@@ -61,48 +63,27 @@ class TripWarehouse:
         return f"_{rules.first_year}_{rules.last_year}"
 
     def clean(self, fleet: Fleet, rules: CleaningRules = DEFAULT_RULES) -> DataFrame | None:
-        """The fleet's clean trips with the raw columns, names and types.
+        """The fleet's clean trips with the raw columns, names and types, written once; needs no lookup."""
 
-        Read back from the enriched stage table, which holds every clean
-        column (role columns renamed, passenger counts as DOUBLE): the
-        cleaning is written once, not once as clean and again as enriched.
-        """
-        enriched = self.enriched(fleet, rules)
-        if enriched is None:
-            return None
-        raw = self.raw(fleet)
-        cols = resolve_columns(raw, fleet.name)
-        back = {getattr(cols, role): std for role, std in STANDARD_NAMES.items()}
-        return enriched.select(
-            *[F.col(f"`{back.get(f.name, f.name)}`").cast(f.dataType).alias(f.name) for f in raw.schema.fields]
-        )
+        def build():
+            raw = self.raw(fleet)
+            return None if raw is None else clean_trips(raw, resolve_columns(raw, fleet.name), rules)
+
+        return self._materialize(f"{fleet.name}_clean{self._suffix(rules)}", build)
 
     def enriched(self, fleet: Fleet, rules: CleaningRules = DEFAULT_RULES, joined: bool = False) -> DataFrame | None:
-        """The fleet's enriched trips, written once.
+        """The fleet's enriched trips, worked out from the clean ones on read: a projection, no shuffle.
 
-        ``joined=False``: scalar lookup factor, weeks 0-52, built straight
-        from the deliveries (filter, deduplicate, enrich, write). ``joined=True``:
-        each trip paired with every matching lookup row, ISO weeks 1-53,
-        derived on read from the stored clean columns.
+        ``joined=False``: scalar lookup factor, weeks 0-52. ``joined=True``:
+        each trip paired with every matching lookup row, ISO weeks 1-53.
         """
-
+        clean = self.clean(fleet, rules)
+        if clean is None:
+            return None
+        cols = resolve_columns(clean, fleet.name)
         if joined:
-            # A projection and an explode over the stored enriched trips: no
-            # shuffle, so it is computed on read rather than stored again.
-            clean = self.clean(fleet, rules)
-            if clean is None:
-                return None
-            cols = resolve_columns(clean, fleet.name)
             return enrich_joined(clean, cols, self.lookup(), fleet.vehicle_type, week_base=1)
-
-        def build():
-            raw = self.raw(fleet)
-            if raw is None:
-                return None
-            cols = resolve_columns(raw, fleet.name)
-            return enrich_with_factor(clean_trips(raw, cols, rules), cols, self.lookup(), fleet.vehicle_type, week_base=0)
-
-        return self._materialize(f"{fleet.name}_transformed{self._suffix(rules)}", build)
+        return enrich_with_factor(clean, cols, self.lookup(), fleet.vehicle_type, week_base=0)
 
     def trips(self, rules: CleaningRules = DEFAULT_RULES, joined: bool = False) -> DataFrame:
         """Shared trip columns of every fleet with deliveries, stacked."""

@@ -6,8 +6,8 @@ other shared path). Writing a stage cuts the lineage, so a lost executor
 only costs the tasks of the stage being written, and later reports read a
 compact Parquet table instead of recomputing the shuffle-heavy cleaning.
 
-Replacing a name drops its old rows and schema (``mode("overwrite")``); like
-a drop followed by a create it is not atomic. Appending stores new rows in
+Replacing a name writes the new table beside the old one, then drops the old
+one and gives its name to the new; a partitioned table is overwritten in place. Appending stores new rows in
 the table's own types and leaves the stored files untouched.
 """
 
@@ -40,6 +40,9 @@ def new_stage_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/tripcarbon/{label}-{uuid.uuid4().hex[:12]}"
 
 
+_OF_JOBS: dict[tuple[str, str, str], StageTables] = {}
+
+
 class StageTables:
     """A catalog database of stage tables stored as Parquet under ``location``."""
 
@@ -56,6 +59,14 @@ class StageTables:
         """Stage tables in a new folder under the shared root."""
         return cls(spark, new_stage_folder(spark, label))
 
+    @classmethod
+    def of_job(cls, spark: SparkSession, label: str, source: str) -> StageTables:
+        """The tables of one job over one source; a rerun in the same application replaces them."""
+        key = (spark.sparkContext.applicationId, label, source.rstrip("/"))
+        if key not in _OF_JOBS:
+            _OF_JOBS[key] = cls.fresh(spark, label)
+        return _OF_JOBS[key]
+
     def qualified(self, name: str) -> str:
         if not _SAFE_NAME.match(name):
             raise ValueError(f"bad table name {name!r}")
@@ -71,8 +82,13 @@ class StageTables:
         """Write ``df`` under ``name``, dropping whatever the name held; returns the stored table."""
         writer = df.write.mode("overwrite").format("parquet")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(self.qualified(name))
+            # A renamed table would lose track of its partitions.
+            writer.partitionBy(*partition_by).saveAsTable(self.qualified(name))
+            return self.read(name)
+        new = f"{name}__new"
+        writer.saveAsTable(self.qualified(new))
+        self.drop(name)
+        self.spark.sql(f"ALTER TABLE {self.qualified(new)} RENAME TO {self.qualified(name)}")
         return self.read(name)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ from tripcarbon.operators.cleaning import DEFAULT_RULES, CleaningRules, apply_ru
 from tripcarbon.operators.columns import resolve_columns
 from tripcarbon.operators.enrich import add_trip_measures, lookup_factor
 from tripcarbon.operators.merge import rows_not_in
-from tripcarbon.operators.reports import EXACT_KG, PERIOD_COLUMNS, extremes_long
+from tripcarbon.operators.reports import EXACT_KG, PERIOD_COLUMNS, extremes_long, mean_of
 
 
 def ingest_new_files(
@@ -224,7 +224,7 @@ class CleanTripStream:
                 F.lit(self.vehicle_type).alias("vehicle_type"),
                 "kind",
                 "period",
-                F.when(F.col("co2_count") > 0, F.col("co2_sum") / F.col("co2_count")).cast("double").alias("mean_kg"),
+                mean_of(F.col("co2_sum"), F.col("co2_count")).alias("mean_kg"),
                 "n",
             )
         )
