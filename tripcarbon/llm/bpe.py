@@ -69,7 +69,7 @@ class BytePairs:
     def fits(self, before: int, token: int) -> bool:
         """Whether two neighbours stay apart: no merge across their border comes before those inside them."""
         answer = not any(self._merges(a, b) for a in self._right[before] for b in self._left[token])
-        if len(self.known_fits) > 1_000_000:
+        if len(self.known_fits) > 300_000:
             self.known_fits.clear()
         self.known_fits[before << 32 | token] = answer
         return answer
@@ -128,7 +128,7 @@ class Prefixes:
 class Encoder(dict):
     """Packed token ids (little-endian, 32 bits) by piece of text, worked out when first met."""
 
-    def __init__(self, pairs: BytePairs, pattern: str = PATTERN, remember: int = 1_000_000):
+    def __init__(self, pairs: BytePairs, pattern: str = PATTERN, remember: int = 300_000):
         super().__init__()
         self.pairs, self.remember = pairs, remember
         self._split = regex.compile(pattern).findall

@@ -49,7 +49,7 @@ class WordTokens(dict):
     are then those of its words, one after the other.
     """
 
-    def __init__(self, tokenizer: str, remember: int = 1_000_000):
+    def __init__(self, tokenizer: str, remember: int = 300_000):
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
