@@ -19,6 +19,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripcarbon.llm.scratch import few_rows_at_once
+
 # The split pattern that the vocabulary was made with; \s is spelled out as Unicode white space.
 PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -170,6 +172,7 @@ def encode_texts(docs: DataFrame, vocabulary: bytes, text_col: str = "text", pat
         columns = [pa.array(ids, pa.binary()), counts, pa.array(map(encoder.decode, ids), pa.binary())]
         return pa.StructArray.from_arrays(columns, ["token_ids", "n_tokens", "decoded"])
 
+    few_rows_at_once(docs.sparkSession)
     code = F.arrow_udf(both, "struct<token_ids binary, n_tokens long, decoded binary>")
     added = ("token_ids", "n_tokens", "decoded")
     old = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in added], F.lit(0).alias("_"))

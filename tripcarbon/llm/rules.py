@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripcarbon.llm.hashing import Runs, word_hashes
+from tripcarbon.llm.scratch import few_rows_at_once
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOLS = b"#*$%&|<>"
@@ -141,6 +142,7 @@ def judge_quality(
     document, and labels of null quality, are ignored. The number of strata
     must be small; their counts go to the driver.
     """
+    few_rows_at_once(docs.sparkSession)
     count = F.arrow_udf(_count, "struct<" + ", ".join(f"{c} long" for c in COUNTS) + ">")
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     all_columns = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("kept_row")

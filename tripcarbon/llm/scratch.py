@@ -7,6 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tripcarbon.sources.tables import new_stage_folder
 
 
+def few_rows_at_once(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand Python workers at most ``rows`` texts at a time, as some are very long; a smaller setting stays."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, str(rows))
+
+
 class Scratch:
     """Named tables below a fresh folder under ``spark.checkpoint.dir``.
 
@@ -16,6 +23,7 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession, label: str):
+        few_rows_at_once(spark)
         self.spark = spark
         self.folder = new_stage_folder(spark, label)
         self._written: set[str] = set()
