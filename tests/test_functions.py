@@ -100,3 +100,15 @@ def test_fixed_decimals(spark):
     df = spark.createDataFrame([(12.3,), (-0.5,), (1234567.891234,), (None,)], "x DOUBLE")
     got = [r[0] for r in df.select(fixed_decimals("x", 4)).collect()]
     assert got == ["12.3000", "-0.5000", "1234567.8912", None]
+
+
+def test_fixed_decimals_round_the_stored_value(spark):
+    from random import Random
+
+    from tripcarbon.functions.measures import fixed_decimals
+
+    rng = Random(4)
+    values = [36.85885, 0.00005, 0.00015, 0.5, 1.00005, -2.5, 0.0, 99.99995, 12345.67895]
+    values += [rng.randrange(10**7) / 10**5 for _ in range(2000)]
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", fixed_decimals("v", 4).alias("t"))
+    assert all(r.t == f"{r.v:.4f}" for r in rows.collect())

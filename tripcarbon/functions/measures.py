@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,9 +36,21 @@ def avg_mph(miles: Column | str, duration_s: Column | str) -> Column:
 def fixed_decimals(x: Column | str, places: int) -> Column:
     """Text of ``x`` rounded to ``places`` decimals, always with that many digits.
 
+    Rounds the stored binary value to the nearest, exact halves away from
+    zero: 36.85885 is stored a little below that half, so it gives 36.8588.
     No thousands separator; negative values carry a leading '-'; NULL gives
-    NULL. ``format_string`` uses Java's half-up rounding of the decimal
-    expansion, so only values exactly halfway may differ from other engines.
+    NULL. Values from 1e12 on are formatted by Java.
     """
-    c = _col(x)
-    return F.when(c.isNotNull(), F.format_string(f"%.{places}f", c.cast("double")))
+    value = _col(x).cast("double")
+    size, unit = F.abs(value), 10**places
+    whole = F.floor(size)
+    part = size - whole
+    # The part behind the point as a whole number of 2**-62 or, if small, 2**-72: no digit of it is lost.
+    small = part < 2.0**-9
+    number = F.when(small, part * 2.0**72).otherwise(part * 2.0**62).cast("long").cast("decimal(20,0)")
+    scale = F.when(small, F.lit(Decimal(2**73))).otherwise(F.lit(Decimal(2**63))).cast("decimal(23,0)")
+    doubled = number * F.lit(Decimal(2 * unit)) + (scale / 2).cast("decimal(23,0)")
+    rounded = ((doubled - doubled % scale) / scale).cast("long") + whole * unit
+    digits = F.concat((F.floor(rounded / unit)).cast("string"), F.lit("."), F.lpad((rounded % unit).cast("string"), places, "0"))
+    exact = F.concat(F.when(value < 0, "-").otherwise(""), digits)
+    return F.when(size < 1e12, exact).when(value.isNotNull(), F.format_string(f"%.{places}f", value))
