@@ -7,7 +7,15 @@ import math
 
 import duckdb
 
-TABLES = ("yellow_tripdata", "yellow_tripdata_late", "green_tripdata", "vehicle_emissions")
+TABLES = (
+    "yellow_tripdata",
+    "yellow_tripdata_late",
+    "yellow_tripdata_history",
+    "green_tripdata",
+    "green_tripdata_history",
+    "vehicle_emissions",
+    "taxi_zones",
+)
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

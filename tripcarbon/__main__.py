@@ -13,33 +13,37 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+from collections.abc import Callable
 
-from tripcarbon.plans import jobs
+from pyspark.sql import DataFrame, SparkSession
+
+from tripcarbon.plans import jobs, studies
 from tripcarbon.session import build_session
 
 
-def job_names() -> list[str]:
-    """Jobs taking (spark, folder)."""
-    out = []
-    for name, fn in inspect.getmembers(jobs, inspect.isfunction):
-        if name.startswith("_") or fn.__module__ != jobs.__name__:
-            continue
-        params = list(inspect.signature(fn).parameters)
-        if params == ["spark", "folder"]:
-            out.append(name)
-    return sorted(out)
+def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Jobs taking a session and a folder, and nothing else that must be given."""
+    out = {}
+    for module in (jobs, studies):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if name.startswith("_") or fn.__module__ != module.__name__:
+                continue
+            given = [p.name for p in inspect.signature(fn).parameters.values() if p.default is p.empty]
+            if given == ["spark", "folder"]:
+                out[name] = fn
+    return out
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tripcarbon", description="Run a trip-emissions job on a delivery folder.")
-    parser.add_argument("job", choices=job_names())
+    parser.add_argument("job", choices=sorted(all_jobs()))
     parser.add_argument("folder", help="folder holding the delivered trip tables and the lookup")
     parser.add_argument("--output", help="write the result as Parquet here (replacing it)")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     args = parser.parse_args(argv)
 
     spark = build_session("tripcarbon-" + args.job)
-    result = getattr(jobs, args.job)(spark, args.folder)
+    result = all_jobs()[args.job](spark, args.folder)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     if args.show:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tripcarbon.functions.labels import month_label, period_label
 from tripcarbon.functions.measures import fixed_decimals
+from tripcarbon.functions.time import month_of_year, pickup_year
 
 # Period kinds and the enriched column each groups by, in report order.
 PERIOD_COLUMNS = {
@@ -254,6 +255,14 @@ def monthly_totals(enriched: DataFrame, with_counts: bool = False) -> DataFrame:
     return totals.orderBy(F.col("vehicle_type").desc_nulls_last(), F.col("month").asc_nulls_last())
 
 
+def totals_by_year(enriched: DataFrame) -> DataFrame:
+    """Trips and CO2 total per fleet, pickup year and month."""
+    year, month = pickup_year("pickup_ts").cast("long"), month_of_year("pickup_ts").cast("long")
+    return enriched.groupBy("vehicle_type", year.alias("pickup_year"), month.alias("month")).agg(
+        F.count(F.lit(1)).alias("trips"), exact_sum(F.col("trip_co2_kgs")).alias("total_co2_kg")
+    )
+
+
 def monthly_series(enriched: DataFrame) -> DataFrame:
     """Monthly totals of all fleets in one long series, with month labels."""
     return monthly_totals(enriched).select(

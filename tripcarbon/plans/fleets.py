@@ -22,6 +22,11 @@ class Fleet:
     vehicle_type: str
     deliveries: tuple[str, ...]
 
+    @property
+    def history(self) -> str:
+        """The table of the fleet's trips of earlier years."""
+        return f"{self.name}_tripdata_history"
+
 
 YELLOW = Fleet("yellow", "yellow_taxi", ("yellow_tripdata", "yellow_tripdata_late"))
 GREEN = Fleet("green", "green_taxi", ("green_tripdata",))
@@ -50,9 +55,11 @@ def try_read_table(spark: SparkSession, folder: str, table: str) -> DataFrame |
         raise
 
 
-def read_fleet_raw(spark: SparkSession, folder: str, fleet: Fleet) -> DataFrame | None:
+def read_fleet_raw(spark: SparkSession, folder: str, fleet: Fleet, history: bool = False) -> DataFrame | None:
     """Every delivered row of the fleet, stacked; None when none of its files is there.
 
+    With ``history``, the trips of earlier years are stacked as well; their table must be there.
+
     Fails when a later delivery is there but the main one is missing: its rows
     alone must not pass for the whole year.
     """
@@ -62,13 +69,15 @@ def read_fleet_raw(spark: SparkSession, folder: str, fleet: Fleet) -> DataFrame
         return None
     if tables[fleet.deliveries[0]] is None:
         raise FileNotFoundError(f"{table_path(folder, fleet.deliveries[0])} is missing, but later deliveries are there")
+    if history:
+        parts.append(read_table(spark, folder, fleet.history))
     return stack_deliveries(*parts)
 
 
 def delivered_files(spark: SparkSession, folder: str) -> frozenset[tuple[str, int, int]]:
     """Path, size and time of change of every trip file delivered to ``folder``."""
     found = set()
-    for table in (t for fleet in FLEETS for t in fleet.deliveries):
+    for table in (t for fleet in FLEETS for t in (*fleet.deliveries, fleet.history)):
         path = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, table))
         store = path.getFileSystem(spark._jsc.hadoopConfiguration())
         if not store.exists(path):

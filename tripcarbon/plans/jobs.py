@@ -45,7 +45,7 @@ from tripcarbon.plans.fleets import (
 )
 from tripcarbon.plans.pipeline import EmissionsPipeline, clean_summary, enriched_tests
 from tripcarbon.plans.warehouse import warehouse_for
-from tripcarbon.sources.deliveries import read_monthly_files, schema_drift, stack_deliveries
+from tripcarbon.sources.deliveries import read_monthly_files, read_monthly_range, schema_drift, stack_deliveries
 from tripcarbon.sources.lookup import read_lookup_csv
 from tripcarbon.sources.tables import StageTables
 
@@ -628,13 +628,25 @@ def zone_extremes(spark: SparkSession, folder: str) -> DataFrame:
 
 def fleet_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
     """CO2 totals per fleet, year and month of 2015-2024, history included, beside those of the year before."""
-    parts = []
-    for fleet, raw, _ in _fleets_raw(spark, folder):
-        whole = stack_deliveries(raw, read_table(spark, folder, f"{fleet.name}_tripdata_history"))
-        cols = resolve_columns(whole, fleet.name)
-        clean = cleaning.clean_trips(whole, cols, MULTI_YEAR)
-        trips = enrich_with_factor(clean, cols, read_lookup(spark, folder), fleet.vehicle_type)
-        parts.append(trips.select("vehicle_type", pickup_year("pickup_ts").cast("long").alias("pickup_year"), F.col("month_of_year").cast("long").alias("month"), "trip_co2_kgs"))
-    totals = _union(parts).groupBy("vehicle_type", "pickup_year", "month").agg(reports.exact_sum(F.col("trip_co2_kgs")).alias("total_co2_kg"))
+    wh = warehouse_for(spark, folder)
+    found = [t for t in (wh.enriched(f, MULTI_YEAR, history=True) for f in FLEETS) if t is not None]
+    totals = reports.totals_by_year(_union([t.select("vehicle_type", "pickup_ts", "trip_co2_kgs") for t in found])).drop("trips")
     before = totals.select("vehicle_type", (F.col("pickup_year") + 1).alias("pickup_year"), "month", F.col("total_co2_kg").alias("previous_year_kg"))
     return totals.join(before, ["vehicle_type", "pickup_year", "month"], "left")
+
+
+def run_monthly_files(
+    spark: SparkSession, folder: str, lookup: DataFrame, first_year: int = 2015, last_year: int = 2024
+) -> DataFrame:
+    """Load, clean, enrich and report from each fleet's monthly files; CO2 totals per fleet, year and month.
+
+    ``folder`` holds ``{fleet}_tripdata_YYYY-MM.parquet`` for every month of
+    the years; the run fails if one is missing. The stage tables, the counts
+    (``run_summary``) and the report over all years (``report``) stay as
+    tables; a rerun replaces them.
+    """
+    rules = CleaningRules(first_year=first_year, last_year=last_year)
+    pipeline = EmissionsPipeline(spark, StageTables.of_job(spark, "monthly-files", folder), rules)
+    raw = {f.name: read_monthly_range(spark, folder, f.name, first_year, last_year) for f in FLEETS}
+    pipeline.stages.replace("report", pipeline.run(raw, lookup))
+    return reports.totals_by_year(pipeline.enriched())

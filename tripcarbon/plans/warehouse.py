@@ -37,9 +37,9 @@ class TripWarehouse:
         self._built_from: dict[str, frozenset] = {}
 
     # ---- inputs --------------------------------------------------------------
-    def raw(self, fleet: Fleet) -> DataFrame | None:
-        """The fleet's deliveries stacked (read straight from the delivered files)."""
-        return read_fleet_raw(self.spark, self.folder, fleet)
+    def raw(self, fleet: Fleet, history: bool = False) -> DataFrame | None:
+        """The fleet's deliveries stacked (read straight from the delivered files), on request with earlier years."""
+        return read_fleet_raw(self.spark, self.folder, fleet, history)
 
     def lookup(self) -> DataFrame:
         return read_lookup(self.spark, self.folder)
@@ -62,22 +62,24 @@ class TripWarehouse:
             return ""
         return f"_{rules.first_year}_{rules.last_year}"
 
-    def clean(self, fleet: Fleet, rules: CleaningRules = DEFAULT_RULES) -> DataFrame | None:
+    def clean(self, fleet: Fleet, rules: CleaningRules = DEFAULT_RULES, history: bool = False) -> DataFrame | None:
         """The fleet's clean trips with the raw columns, names and types, written once; needs no lookup."""
 
         def build():
-            raw = self.raw(fleet)
+            raw = self.raw(fleet, history)
             return None if raw is None else clean_trips(raw, resolve_columns(raw, fleet.name), rules)
 
-        return self._materialize(f"{fleet.name}_clean{self._suffix(rules)}", build)
+        return self._materialize(f"{fleet.name}_clean{self._suffix(rules)}{'_history' if history else ''}", build)
 
-    def enriched(self, fleet: Fleet, rules: CleaningRules = DEFAULT_RULES, joined: bool = False) -> DataFrame | None:
+    def enriched(
+        self, fleet: Fleet, rules: CleaningRules = DEFAULT_RULES, joined: bool = False, history: bool = False
+    ) -> DataFrame | None:
         """The fleet's enriched trips, worked out from the clean ones on read: a projection, no shuffle.
 
         ``joined=False``: scalar lookup factor, weeks 0-52. ``joined=True``:
         each trip paired with every matching lookup row, ISO weeks 1-53.
         """
-        clean = self.clean(fleet, rules)
+        clean = self.clean(fleet, rules, history)
         if clean is None:
             return None
         cols = resolve_columns(clean, fleet.name)

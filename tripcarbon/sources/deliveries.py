@@ -11,6 +11,8 @@ reader even with ``mergeSchema``, which is why layouts are kept apart.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,24 +29,36 @@ def monthly_file_paths(folder: str, fleet: str, year: int) -> list[str]:
     return [f"{base}/{fleet}_tripdata_{year:04d}-{m:02d}.parquet" for m in range(1, 13)]
 
 
+def _read_by_layout(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """All rows of all files: one scan for each layout among them, stacked with widened types.
+
+    Only a footer of each file is read to tell the layouts apart. A missing file makes this fail.
+    """
+    with ThreadPoolExecutor(8) as pool:
+        schemas = list(pool.map(lambda path: spark.read.parquet(path).schema, paths))
+    alike: dict[str, list[int]] = {}
+    for i, schema in enumerate(schemas):
+        alike.setdefault(schema.json(), []).append(i)
+    return stack_deliveries(*[spark.read.schema(schemas[g[0]]).parquet(*[paths[i] for i in g]) for g in alike.values()])
+
+
 def read_monthly_files(spark: SparkSession, folder: str, fleet: str, year: int) -> DataFrame:
-    """All rows of a fleet's twelve monthly files of one year, in one scan.
+    """All rows of a fleet's twelve monthly files of one year.
 
-    A missing month makes the read fail (Spark checks every path when the
-    scan is planned), so a partial year is never taken for a whole one.
+    A missing month makes the read fail, so a partial year is never taken for
+    a whole one. Months may store a column in different types (``BIGINT`` in
+    some, ``DOUBLE`` in others); the wider one is returned.
     """
-    return spark.read.parquet(*monthly_file_paths(folder, fleet, year))
+    return _read_by_layout(spark, monthly_file_paths(folder, fleet, year))
 
 
 def read_monthly_range(spark: SparkSession, folder: str, fleet: str, first_year: int, last_year: int) -> DataFrame:
-    """All rows of a fleet's monthly files for every month of ``first_year``..``last_year``, in one scan.
+    """All rows of a fleet's monthly files for every month of ``first_year``..``last_year``.
 
-    Every one of the 12 x (years) files must be there. Files of one fleet
-    share a layout; years whose layout drifted are read with
-    ``read_monthly_files`` per year and stacked with ``stack_deliveries``.
+    Every one of the 12 x (years) files must be there; their types may differ as in ``read_monthly_files``.
     """
     paths = [p for y in range(first_year, last_year + 1) for p in monthly_file_paths(folder, fleet, y)]
-    return spark.read.parquet(*paths)
+    return _read_by_layout(spark, paths)
 
 
 def _by_lower_name(df: DataFrame) -> dict[str, str]:

@@ -100,5 +100,14 @@ class StageTables:
         aligned.write.insertInto(self.qualified(name), overwrite=False)
         return self.read(name)
 
+    def replace_partition(self, name: str, df: DataFrame, **partition: int) -> DataFrame:
+        """Put ``df`` in the place of one partition; the files of all others stay as they are.
+
+        ``df`` may only hold rows of that partition. If this stops half-way, doing it again completes it.
+        """
+        values = ", ".join(f"`{column}` = {value:d}" for column, value in partition.items())
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS PARTITION ({values})")
+        return self.append(name, df)
+
     def drop(self, name: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
