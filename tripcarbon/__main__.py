@@ -34,9 +34,13 @@ def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return out
 
 
+def job_names() -> list[str]:
+    return sorted(all_jobs())
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tripcarbon", description="Run a trip-emissions job on a delivery folder.")
-    parser.add_argument("job", choices=sorted(all_jobs()))
+    parser.add_argument("job", choices=job_names())
     parser.add_argument("folder", help="folder holding the delivered trip tables and the lookup")
     parser.add_argument("--output", help="write the result as Parquet here (replacing it)")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
