@@ -190,6 +190,17 @@ def test_quality_cutoffs_spare_good_documents(spark, documents, odd_rows):
     assert text_counts("a b c\na b c\n# é".encode()) == (8, 8, 1, 1, 6)
 
 
+def test_few_labels_in_several_languages_are_enough_to_reject_junk(spark, documents):
+    # Made up: good prose with some repeated words in it, and junk with a tenth of symbols.
+    plain = " ".join(f"word{i}" for i in range(80))
+    texts = [plain + " word1 word2 word3" * (i % 9 == 0) if i % 12 else plain.replace("word1", "w#$%&|1") for i in range(400)]
+    docs = documents([(i, t, "a") for i, t in enumerate(texts)])
+    docs = docs.withColumn("lang", F.when(F.col("doc_id") % 5 > 0, "en").when(F.col("doc_id") % 10 > 0, "fr"))
+    labels = docs.select("doc_id", (~F.col("text").contains("#")).cast("int").alias("quality"))
+    judged = judge_quality(docs, labels).collect()
+    assert [r.doc_id for r in judged if r.kept == ("#" in r.text)] == []
+
+
 def test_binomial_bound_is_exact():
     expected = sum(math.comb(50, k) * 0.1**k * 0.9 ** (50 - k) for k in range(3))
     assert rejects_too_many(2, 50, 0.1) == pytest.approx(expected)

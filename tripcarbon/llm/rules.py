@@ -1,18 +1,23 @@
 """Quality rules whose cutoffs are chosen to keep good documents.
 
 A rule rejects documents with more than a cutoff of something bad, such as
-symbols in place of letters. Which cutoffs are safe is read off labelled
-documents: a cutoff may be used in a stratum (a language) only if an exact
-binomial test shows, at the chosen confidence, that it rejects less than the
-allowed share of good documents there. All cutoffs of all rules and strata are
-tested at once, so the confidence is divided among them; of the cutoffs that
-pass, the strictest is taken. Without enough labels no cutoff passes, and the
-stratum keeps everything that the fixed base rules keep.
+symbols in place of letters. Which cutoffs are of use and safe is read off
+labelled documents. The bad ones give an order in which cutoffs get stricter,
+those first that reject most of them. The good ones say how far to go: before
+each step, an exact binomial test must show, at the chosen confidence, that all
+rules together reject less than the allowed share of good documents, and the
+first failure ends the search. As the order doesn't depend on the good
+documents, the confidence need not be divided among cutoffs or rules.
+
+Strata (languages) are tested one by one where they have labels enough, and the
+smallest ones together. Without enough labels at all, everything is kept that
+the fixed base rules keep.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,6 +44,9 @@ CUTOFFS = (0, 5, 10, 20, 30, 50, 75, 100, 150, 200, 300, 400, 500)
 FALSE_REJECTIONS = 0.01
 ERROR = 0.05
 
+# How many documents have each combination of levels, one level for each rule.
+Levels = dict[tuple[int, ...], int]
+
 
 def text_counts(text: bytes) -> tuple[int, int, int, int, int]:
     """The counts of ``COUNTS`` for one text.
@@ -102,25 +110,68 @@ def rate(rule: str) -> Column:
     return F.when(F.col(whole) > 0, F.floor(F.col(part) * 1000 / F.col(whole))).otherwise(F.lit(0))
 
 
+def level(rule: str) -> Column:
+    """How many of the cutoffs a rule's rate is above."""
+    return sum(((rate(rule) > c).cast("int") for c in CUTOFFS), F.lit(0))
+
+
+def cutoff_steps(bad: Levels) -> list[tuple[int, int]]:
+    """The order in which cutoffs get stricter: steps (rule, level), after which the rule rejects from that level on.
+
+    Next comes the rule that rejects most of the remaining bad documents for
+    each cutoff that it gets stricter by. Cutoffs that reject no more of them
+    are left out.
+    """
+    steps, reached = [], [len(CUTOFFS) + 1] * len(RULES)
+    while True:
+        gains = []
+        for i in range(len(RULES)):
+            for to in {levels[i] for levels in bad if levels[i]}:
+                caught = sum(n for levels, n in bad.items() if levels[i] >= to)
+                gains.append((caught / (reached[i] - to), -i, to))
+        if not gains:
+            return steps
+        _, i, to = max(gains)
+        steps += [(-i, at) for at in sorted({levels[-i] for levels in bad if levels[-i] >= to}, reverse=True)]
+        reached[-i] = to
+        bad = {levels: n for levels, n in bad.items() if levels[-i] < to}
+
+
+def tested_together(good: dict[str | None, int], allowed: float, error: float) -> list[list[str | None]]:
+    """Groups of strata that each have good documents enough to pass a test; only the smallest strata share one."""
+    by_size = sorted(good, key=lambda s: (good[s], str(s)))
+    for shared in range(1, len(by_size) + 1):
+        groups = [by_size[:shared], *([s] for s in by_size[shared:])]
+        if all(rejects_too_many(0, sum(good[s] for s in g), allowed) <= error / len(groups) for g in groups):
+            return groups
+    return []
+
+
 def safe_cutoffs(
-    good: DataFrame, allowed: float = FALSE_REJECTIONS, error: float = ERROR
+    labelled: DataFrame, allowed: float = FALSE_REJECTIONS, error: float = ERROR
 ) -> Iterator[tuple[str | None, str, int]]:
-    """The strictest safe cutoff (stratum, rule, cutoff) for each stratum and rule that has one.
+    """The cutoffs (stratum, rule, cutoff) that reject bad documents and are safe together.
 
-    ``good`` holds the counts and the stratum of good documents. Each rule may
-    reject its part of ``allowed``, so together they stay within it.
+    ``labelled`` holds the counts and the stratum of labelled documents, and whether they are ``good``.
     """
-    over = [
-        F.sum((rate(rule) > c).cast("long")).alias(f"{i}_{c}") for i, rule in enumerate(RULES) for c in CUTOFFS
-    ]
-    strata = good.groupBy("stratum").agg(F.count("*").alias("good"), *over).collect()
-    tests = max(1, len(strata)) * len(RULES) * len(CUTOFFS)
-    for s in strata:
+    levels = [level(rule).alias(f"level{i}") for i, rule in enumerate(RULES)]
+    bad: Levels = Counter()
+    good: dict[str | None, Levels] = defaultdict(Counter)
+    for stratum, is_good, *at, n in labelled.groupBy("stratum", "good", *levels).count().collect():
+        (good[stratum] if is_good else bad)[tuple(at)] += n
+    steps = cutoff_steps(bad)
+    groups = tested_together({s: sum(c.values()) for s, c in good.items()}, allowed, error)
+    for group in groups:
+        left = sum((good[s] for s in group), Counter())
+        total, safe = sum(left.values()), {}
+        for i, to in steps:
+            left = {at: n for at, n in left.items() if at[i] < to}
+            if rejects_too_many(total - sum(left.values()), total, allowed) > error / len(groups):
+                break
+            safe[i] = to
         for i, rule in enumerate(RULES):
-            for c in CUTOFFS:
-                if rejects_too_many(s[f"{i}_{c}"], s["good"], allowed / len(RULES)) <= error / tests:
-                    yield s["stratum"], rule, c
-                    break
+            if i in safe:
+                yield from ((s, rule, CUTOFFS[safe[i] - 1]) for s in group)
 
 
 def judge_quality(
@@ -138,9 +189,10 @@ def judge_quality(
     than 50 words, or more than half of them in repeated triples. ``kept`` is
     false for these and for documents above a safe cutoff of their stratum.
 
-    A null text counts as empty. Null is a stratum of its own. Labels without
-    document, and labels of null quality, are ignored. The number of strata
-    must be small; their counts go to the driver.
+    A null text counts as empty. Null is a stratum of its own. Strata without
+    a good labelled document have no cutoffs. Labels without document, and
+    labels of null quality, are ignored. The number of strata must be small;
+    their counts go to the driver.
     """
     few_rows_at_once(docs.sparkSession)
     count = F.arrow_udf(_count, "struct<" + ", ".join(f"{c} long" for c in COUNTS) + ">")
@@ -149,10 +201,11 @@ def judge_quality(
     counted = docs.select(all_columns, F.col(id_col).alias("id"), F.col(stratum_col).alias("stratum"), count(text).alias("c"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
 
-    good_ids = labels.where("quality = 1").select(F.col("doc_id").alias("id")).distinct()
-    good = counted.select("id", "stratum", "c.*").where(~failed).join(good_ids, "id", "left_semi")
+    quality = labels.where("quality is not null").groupBy(F.col("doc_id").alias("id"))
+    quality = quality.agg(F.max(F.col("quality") == 1).alias("good"))
+    labelled = counted.select("id", "stratum", "c.*").where(~failed).join(quality, "id")
     too_much = F.lit(False)
-    for stratum, rule, cutoff in safe_cutoffs(good, allowed, error):
+    for stratum, rule, cutoff in safe_cutoffs(labelled, allowed, error):
         too_much = too_much | (F.col("stratum").eqNullSafe(F.lit(stratum)) & (rate(rule) > cutoff))
     judged = counted.select("kept_row", "stratum", "c.*").withColumn("base_failed", failed)
     judged = judged.withColumn("kept", ~F.col("base_failed") & ~too_much)
