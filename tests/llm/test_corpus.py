@@ -134,19 +134,24 @@ def test_top_matches_equal_brute_force(spark):
 
 
 def test_passages_are_cut_from_later_documents(documents, odd_rows):
+    # Made up: passages, then documents with and without id that have them twice, in a block of their own.
+    passages = [" ".join(f"p{k}_{i}" for i in range(60)) for k in range(8)]
+    blocks = [" ".join([f"a{k} b{k} c{k}", p, f"d{k} e{k}"]) for k, p in enumerate(passages)]
+    rows = odd_rows + [(20 + k, p, "a") for k, p in enumerate(passages)]
+    rows += [(40 + k if k % 2 else None, f"{b} {b}", "a") for k, b in enumerate(blocks)]
     first = {}
     order = lambda i: 2**63 if i is None else i
-    for i, text, _ in odd_rows:
+    for i, text, _ in rows:
         words = (text or "").split()
         for at in range(len(words) - 49):
             key = tuple(words[at : at + 50])
             first[key] = min(first.get(key, 2**63), order(i))
     expected = []
-    for i, text, _ in odd_rows:
+    for i, text, _ in rows:
         words = (text or "").split()
         gone = {at + k for at in range(len(words) - 49) if first[tuple(words[at : at + 50])] < order(i) for k in range(50)}
         expected.append((i, len(words), len(gone), " ".join(w for at, w in enumerate(words) if at not in gone)))
-    left = drop_repeated_passages(documents(odd_rows))
+    left = drop_repeated_passages(documents(rows))
     same(left.select("doc_id", "n_words", "n_removed", "text").collect(), expected)
 
 

@@ -9,7 +9,8 @@ hash in each window, which are enough to meet every repeated window:
    reach, is compacted to one entry with the coordinates of its first source;
    documents that repeat the whole path lose it at once;
 3. where a repeated edge lies on several different paths the graph branches,
-   and the windows on one copy of each path are compared one by one.
+   and the windows on each path are compared one by one, wherever the path's
+   first document has it.
 
 All steps are groupings and joins on hashes, so the work grows with the
 number of words, also for a passage that a third of all documents share.
@@ -63,11 +64,10 @@ def repeated_word_spans(keys: DataFrame, scratch: Scratch, window: int, k: int)
     source = F.min(F.struct("doc", "row", "start", "n_windows")).alias("source")
     paths = scratch.keep(on_paths.groupBy("anchor", "span").agg(source), "paths")
     length = F.col("n_windows") + F.lit(window - 1)
-    whole = (
-        on_paths.join(paths, ["anchor", "span"]).where("doc > source.doc").select("row", "start", length.alias("length"))
-    )
+    placed = on_paths.join(paths, ["anchor", "span"])
+    whole = placed.where("doc > source.doc").select("row", "start", length.alias("length"))
     branching = paths.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    heads = paths.join(branching, "anchor").select("source.row", "source.start", "source.n_windows")
+    heads = placed.where("doc = source.doc").join(branching, "anchor").select("row", "start", "n_windows")
     windows = scratch.keep(windows_of(keys, heads, _words, window), "windows")
     first = scratch.keep(
         windows.groupBy("window").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b"), "first"
