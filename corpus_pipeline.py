@@ -16,7 +16,7 @@ from tripcarbon.llm.mixing import mix_sources, repeat_documents
 from tripcarbon.llm.queries import read_table, tokenizer_file
 from tripcarbon.llm.rules import judge_quality
 from tripcarbon.llm.scratch import Scratch
-from tripcarbon.llm.setjoin import near_copy_groups
+from tripcarbon.llm.setjoin import one_of_near_copies
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -25,8 +25,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each group of near copies."""
-    return near_copy_groups(docs).where("component_id <=> doc_id").select(*docs.columns)
+    """The first document of each group of near copies, once."""
+    return one_of_near_copies(docs)
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

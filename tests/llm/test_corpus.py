@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tripcarbon.llm.bpe import PATTERN, BytePairs, Encoder, Prefixes, encode_texts
 from tripcarbon.llm.debruijn import drop_repeated_passages
 from tripcarbon.llm.grammar import compress, decode_document, expand, read_token_file, write_token_file
@@ -103,6 +104,19 @@ def test_near_copies_match_all_pairs(documents, odd_rows):
     assert near_copy_groups(documents([])).count() == 0
 
 
+def test_one_row_stays_of_each_group_of_near_copies(spark, documents):
+    # Made up: repeated rows, repeated ids, copies without id, and texts without words.
+    texts = {c: " ".join(f"{c}{i}" for i in range(60)) for c in "abcde"}
+    rows = [(1, texts["a"], "a"), (1, texts["a"], "a"), (2, texts["a"], "b"), (None, texts["a"], "a")]
+    rows += [(None, texts["b"], "a"), (None, texts["b"], "a"), (None, texts["b"] + " more", "a"), (None, texts["c"], "a")]
+    rows += [(3, texts["d"], "a"), (3, texts["d"] + " more", "a"), (3, texts["e"], "a"), (4, "", "a"), (4, "", "a"), (None, None, "a")]
+    docs = documents(rows)
+    left = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+    assert left.columns == docs.columns
+    found = [(r.doc_id, (r.text or "")[:1]) for r in left.collect()]
+    same(found, [(1, "a"), (None, "b"), (None, "c"), (3, "d"), (3, "e"), (4, ""), (4, ""), (None, "")])
+
+
 def test_mix_meets_its_targets(documents, odd_rows):
     rows = [(i, "word " * (1 + i % 7), "abcd"[min(3, i % 9)]) for i in range(2000)] + odd_rows
     mixed = mix_sources(documents(rows)).collect()

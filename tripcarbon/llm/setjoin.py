@@ -163,16 +163,8 @@ def _still_possible(stars: DataFrame, roots: DataFrame) -> DataFrame:
     return by_size.unionByName(by_rest).distinct()
 
 
-def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """All rows of ``docs`` with ``n_shingles`` and ``component_id``.
-
-    Documents are linked when their sets' intersection is at least 75 % of
-    their union; ``component_id`` is the smallest id reachable by links. Texts
-    that are null or without words are linked with nothing. Rows without id
-    have none to give: their group is named by its smallest id, or null.
-    """
-    keys = keyed(docs, id_col, text_col)
-    scratch = Scratch(docs.sparkSession, "near-copies")
+def _grouped(keys: DataFrame, scratch: Scratch) -> DataFrame:
+    """One row (doc, row, n, root) for each row of ``keys``; near copies have the same root, as have texts without words."""
     texts = keys.select("doc", "row", F.col("text").cast("binary").alias("text"))
     sets = scratch.keep(texts.mapInArrow(_sets, "doc long, row long, n long, set long, keys array<long>"), "sets")
 
@@ -213,7 +205,20 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     scratch.drop("near", "open_lists", "known", "best", "widest", "judged", "rest", "more")
 
     named = sets.select("doc", "row", "n", "set").join(roots.withColumnRenamed("node", "set"), "set", "left")
-    named = scratch.keep(named.withColumn("root", F.coalesce("root", "set")).drop("set"), "named")
+    return scratch.keep(named.withColumn("root", F.coalesce("root", "set")).drop("set"), "named")
+
+
+def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """All rows of ``docs`` with ``n_shingles`` and ``component_id``.
+
+    Documents are linked when their sets' intersection is at least 75 % of
+    their union; ``component_id`` is the smallest id reachable by links. Texts
+    that are null or without words are linked with nothing. Rows without id
+    have none to give: their group is named by its smallest id, or null.
+    """
+    keys = keyed(docs, id_col, text_col)
+    scratch = Scratch(docs.sparkSession, "near-copies")
+    named = _grouped(keys, scratch)
     first = scratch.keep(named.where("n > 0").groupBy("root").agg(F.min("doc").alias("first")), "first_docs")
     group = F.when(F.col("n") > 0, F.col("first")).otherwise(F.col("doc"))
     group = F.when(group < 2**63 - 1, group)
@@ -223,3 +228,23 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     return keys.select("row", "kept_row").join(groups, "row").select(
         *[F.col(f"kept_row.`{c}`").alias(c) for c in names], "n_shingles", "component_id"
     )
+
+
+def one_of_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of ``docs`` for each group of near copies: one with the smallest id, or without id if none has any.
+
+    Rows may be repeated, and ids too. Texts that are null or without words
+    are copies of nothing, and all stay.
+    """
+    keys = keyed(docs, id_col, text_col)
+    scratch = Scratch(docs.sparkSession, "one-of-near-copies")
+    named = _grouped(keys, scratch)
+    times = named.where("n > 0").groupBy("root", "doc", "row").agg(F.count("*").alias("times"))
+    first = times.groupBy("root").agg(F.min(F.struct("doc", "row", "times")).alias("first")).select("first.row", "first.times")
+    first = scratch.keep(first, "first_rows")
+    wordless = named.where("n = 0").select("row").distinct()
+    single = keys.join(first.where("times = 1").select("row").unionByName(wordless), "row", "left_semi")
+    # Only rows that came more than once are grouped with their texts; they are few, or few are left of them.
+    repeated = scratch.keep(first.where("times > 1").select("row"), "repeated_rows")
+    repeated = keys.join(repeated, "row", "left_semi").dropDuplicates(["row"])
+    return single.unionByName(repeated).select(*[F.col(f"kept_row.`{c}`").alias(c) for c in docs.columns])
