@@ -117,7 +117,7 @@ def test_week_53_fails_the_week_test_only_with_iso_weeks(spark):
 
 
 def test_a_fleet_without_deliveries_is_skipped_and_the_other_reported(spark):
-    from conftest import data_dir
+    from table_folders import data_dir
 
     from tripcarbon.plans.fleets import YELLOW, read_fleet_raw, read_lookup
     from tripcarbon.plans.pipeline import EmissionsPipeline
@@ -132,7 +132,7 @@ def test_a_fleet_without_deliveries_is_skipped_and_the_other_reported(spark):
 
 
 def test_end_to_end_stops_on_a_failing_test(spark):
-    from conftest import data_dir
+    from table_folders import data_dir
 
     from tripcarbon.plans.fleets import FLEETS, read_fleet_raw, read_lookup
     from tripcarbon.plans.pipeline import EmissionsPipeline

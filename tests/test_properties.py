@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import data_dir
+from table_folders import data_dir
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import data_dir
+from table_folders import data_dir
 from pyspark.sql import functions as F
 
 from tripcarbon.operators.enrich import lookup_join

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 from compare import assert_same, duckdb_rows
-from conftest import data_dir
+from table_folders import data_dir
 from pyspark.sql import functions as F
 
 from tripcarbon.__main__ import all_jobs
