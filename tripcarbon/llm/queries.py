@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from pathlib import Path
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcarbon.llm.bpe import encode_texts
+from tripcarbon.llm.covertree import compress_vectors
 from tripcarbon.llm.debruijn import drop_repeated_passages
 from tripcarbon.llm.grammar import read_token_file, write_token_file
 from tripcarbon.llm.licences import recognise_licences
@@ -16,6 +18,7 @@ from tripcarbon.llm.mixing import mix_sources
 from tripcarbon.llm.ring import shard_rows
 from tripcarbon.llm.rules import COUNTS, judge_quality
 from tripcarbon.llm.scratch import Scratch
+from tripcarbon.llm.secrets import ACCESS_KEY, ASSIGNED, HEX, scan_versions
 from tripcarbon.llm.setjoin import near_copy_groups
 from tripcarbon.llm.suffixes import drop_repeated_bytes
 from tripcarbon.llm.topk import top_matches
@@ -98,3 +101,28 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     return coded.select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def find_leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets as kind:start:end, with counts and a checksum of the three basic kinds."""
+    found = scan_versions(read_table(spark, folder, "documents"), Scratch(spark, "secrets").path("ledger"))
+    basic = [ASSIGNED, ACCESS_KEY, HEX]
+    of = lambda kinds: F.filter("secrets", lambda s: s.kind.isin(kinds))
+    counts = [F.size(of([kind])).cast("long").alias(f"n_{kind}") for kind in basic]
+    joined = lambda secrets: F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    base = joined(of(basic))
+    return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
+
+
+def compress_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's code of four bytes, what it loses, and what all vectors with its label lose together."""
+    coded, codebooks = compress_vectors(read_table(spark, folder, "embeddings"))
+    numbers = ",".join(str(n) for entries in codebooks for n in entries.ravel().tolist())
+    totals = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
