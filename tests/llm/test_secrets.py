@@ -26,7 +26,7 @@ FOUND = {
     3: ["access:4:24", f"hex:{4 + 20 + 5 + 19 + 2}:{4 + 20 + 5 + 19 + 2 + 32}"],
     4: ["assign:0:41", "hex:9:41"],
     5: ["private_key:0:31", "url_password:39:50"],
-    6: ["assign:25:41"],
+    6: ["assign:26:42"],
     9: ["assign:250000:250013"],
 }
 
