@@ -17,14 +17,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripcarbon.plans import jobs, studies
+from tripcarbon.plans import jobs, patterns, studies
 from tripcarbon.session import build_session
 
 
 def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Jobs taking a session and a folder, and nothing else that must be given."""
     out = {}
-    for module in (jobs, studies):
+    for module in (jobs, studies, patterns):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue

@@ -31,6 +31,16 @@ def whole_seconds(ts: Column | str) -> Column:
     return (_col(ts) - ntz(_FLOOR_BASE)).cast("long")
 
 
+def whole_minutes(ts: Column | str) -> Column:
+    """Minutes since 0001-01-01, floored."""
+    return F.floor(whole_seconds(ts) / 60)
+
+
+def minute_start(minute: Column | str) -> Column:
+    """The wall-clock time at which a minute counted by ``whole_minutes`` begins."""
+    return ntz(_FLOOR_BASE) + F.make_dt_interval(mins=_col(minute).cast("int"))
+
+
 def duration_seconds(pickup: Column | str, dropoff: Column | str) -> Column:
     """Whole-second boundaries crossed from pickup to dropoff.
 

@@ -5,13 +5,13 @@ delivery's clean rows are added only when no equal row (every column
 equal, NULLs equal, NaNs equal) is stored yet. Merging the same delivery
 twice adds nothing, so a merge that failed half-way can simply be rerun.
 
-Join shape: rather than ``new LEFT ANTI existing`` (which must shuffle or
-broadcast the whole existing table), the existing table is first probed
-with ``existing LEFT SEMI new``. The delivery is the side Spark can
-broadcast (adaptive execution measures it and switches to a broadcast
-join when it is small), so the large table is only streamed through a
-hash probe; the final anti-join then runs between two delivery-sized
-inputs.
+Join shape: the existing table is probed with ``existing LEFT SEMI new``, so
+the delivery is the side that is held in memory, and the final anti-join runs
+between two delivery-sized inputs. A table that carries a hash of each row
+(``with_row_hash``) and is stored in buckets of that hash isn't moved at all:
+each bucket meets the delivery's rows of the same bucket where it is read,
+however large the delivery. Other tables are streamed past the delivery while
+it is small enough to broadcast, and shuffled beyond that.
 """
 
 from __future__ import annotations
@@ -34,6 +34,28 @@ def _same_row(left: str, right: str, columns: list[str]) -> Column:
     )
 
 
+ROW_HASH = "row_hash"
+
+
+def with_row_hash(df: DataFrame) -> DataFrame:
+    """``df`` with a 64-bit hash of all its columns, which equal rows share."""
+    return df.withColumn(ROW_HASH, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns if c != ROW_HASH]))
+
+
+def _same_hashed_row(left: str, right: str, columns: list[str]) -> Column:
+    """Equal hashes and equal columns. The columns are counted, not joined on, as only the hash decides the bucket."""
+    equal = [F.col(f"{left}.`{c}`").eqNullSafe(F.col(f"{right}.`{c}`")).cast("int") for c in columns if c != ROW_HASH]
+    return (F.col(f"{left}.{ROW_HASH}") == F.col(f"{right}.{ROW_HASH}")) & (reduce(Column.__add__, equal) == len(equal))
+
+
+def hashed_rows_not_in(existing: DataFrame, incoming: DataFrame, buckets: int) -> DataFrame:
+    """As ``rows_not_in``, for tables with a row hash of which ``existing`` is stored in ``buckets``."""
+    columns = existing.columns
+    new = incoming.select(*[F.col(f"`{c}`") for c in columns]).repartition(buckets, ROW_HASH).distinct()
+    seen = existing.alias("e").join(new.alias("n").hint("shuffle_hash"), _same_hashed_row("e", "n", columns), "left_semi")
+    return new.alias("n").join(seen.alias("s"), _same_hashed_row("n", "s", columns), "left_anti")
+
+
 def rows_not_in(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     """Distinct rows of ``incoming`` that equal no row of ``existing`` (same columns)."""
     columns = existing.columns
@@ -57,7 +79,7 @@ def with_month_partitions(df: DataFrame, pickup: str) -> DataFrame:
 
 
 def merge_new_rows(
-    stages: StageTables, table: str, delivery: DataFrame, rules: CleaningRules = DEFAULT_RULES
+    stages: StageTables, table: str, delivery: DataFrame, rules: CleaningRules = DEFAULT_RULES, buckets: int | None = None
 ) -> DataFrame:
     """Clean ``delivery`` and append its rows not yet in ``table``; returns the table.
 
@@ -67,6 +89,8 @@ def merge_new_rows(
     delivery touches are read back for the comparison: a delivery of one
     month's trips probes one month of the table, not all of it. The list of
     months is collected to the driver; it is bounded by the calendar.
+
+    ``buckets``: the number of buckets of a table made by ``create_hashed_table``.
     """
     cols = resolve_columns(delivery, "delivery")
     stored = stages.read(table)
@@ -74,6 +98,11 @@ def merge_new_rows(
     partitioned = all(c in stored.columns for c in MONTH_PARTITIONS)
     if partitioned:
         passing = with_month_partitions(passing, cols.pickup)
+    if buckets:
+        own = [c for c in stored.columns if c not in (ROW_HASH, *MONTH_PARTITIONS)]
+        # The hash is that of the trip in the table's own types and order.
+        aligned = align_to_schema(passing.drop(*MONTH_PARTITIONS), stored.select(*own).schema)
+        passing = with_month_partitions(with_row_hash(aligned), resolve_columns(aligned, table).pickup)
     passing = align_to_schema(passing, stored.schema)
     if partitioned:
         months = passing.select(*MONTH_PARTITIONS).distinct().collect()
@@ -84,5 +113,11 @@ def merge_new_rows(
             [(F.col("pickup_year") == r[0]) & (F.col("pickup_month") == r[1]) for r in months],
         )
         stored = stored.where(touched)
-    added = rows_not_in(stored, passing)
+    added = hashed_rows_not_in(stored, passing, buckets) if buckets else rows_not_in(stored, passing)
     return stages.append(table, added)
+
+
+def create_hashed_table(stages: StageTables, table: str, clean: DataFrame, pickup: str, buckets: int) -> DataFrame:
+    """Write clean trips by pickup month, and within it in buckets of their row hash, ready for merges."""
+    rows = with_month_partitions(with_row_hash(clean), pickup).repartition(buckets, ROW_HASH)
+    return stages.replace(table, rows, partition_by=list(MONTH_PARTITIONS), bucket_by=(buckets, ROW_HASH))

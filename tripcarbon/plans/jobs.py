@@ -33,7 +33,7 @@ from tripcarbon.operators.columns import resolve_columns, standardize
 from tripcarbon.operators.columns import tag_vehicle_type as tag_expr
 from tripcarbon.operators.enrich import enrich_with_factor, lookup_factor, lookup_rows
 from tripcarbon.operators.enrich import lookup_join as lookup_join_op
-from tripcarbon.operators.merge import MONTH_PARTITIONS, merge_new_rows, with_month_partitions
+from tripcarbon.operators.merge import MONTH_PARTITIONS, ROW_HASH, create_hashed_table, merge_new_rows
 from tripcarbon.plans.fleets import (
     FLEETS,
     GREEN,
@@ -130,12 +130,12 @@ def incremental_clean_trips(spark: SparkSession, folder: str) -> DataFrame:
     # The yellow raw layout stores passenger counts as DOUBLE (the late delivery's type).
     first = first.withColumn("passenger_count", F.col("passenger_count").cast("double"))
     cols = resolve_columns(first, "yellow_tripdata")
-    # The clean table is laid out by pickup month, so a merge reads back only
-    # the months a delivery touches.
-    clean = with_month_partitions(cleaning.clean_trips(first, cols), cols.pickup)
-    stages.replace("yellow_clean", clean.hint("rebalance", *MONTH_PARTITIONS), partition_by=list(MONTH_PARTITIONS))
-    merged = merge_new_rows(stages, "yellow_clean", late)
-    return merged.drop(*MONTH_PARTITIONS)
+    # Laid out by pickup month and bucketed by row, so a merge reads only the months
+    # that a delivery touches, and moves none of their trips.
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    create_hashed_table(stages, "yellow_clean", cleaning.clean_trips(first, cols), cols.pickup, buckets)
+    merged = merge_new_rows(stages, "yellow_clean", late, buckets=buckets)
+    return merged.drop(*MONTH_PARTITIONS, ROW_HASH)
 
 
 def append_trip_file(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ from tripcarbon.plans.jobs import MULTI_YEAR
 from tripcarbon.plans.warehouse import warehouse_for
 
 
-def _enriched(spark: SparkSession, folder: str, *columns: str, all_years: bool = False) -> DataFrame:
+def enriched_columns(spark: SparkSession, folder: str, *columns: str, all_years: bool = False) -> DataFrame:
     """These columns of all fleets' enriched trips, of 2024 or of 2015-2024 with the history."""
     wh = warehouse_for(spark, folder)
     found = [wh.enriched(f, MULTI_YEAR, history=True) if all_years else wh.enriched(f) for f in FLEETS]
@@ -34,7 +34,7 @@ def borough_flows(spark: SparkSession, folder: str) -> DataFrame:
     Trips are added up by pair of zones first, so only these few groups meet the zone names.
     """
     kg = F.col("trip_co2_kgs").cast(EXACT_KG)
-    trips = _enriched(spark, folder, "pu_location_id", "do_location_id", "trip_co2_kgs")
+    trips = enriched_columns(spark, folder, "pu_location_id", "do_location_id", "trip_co2_kgs")
     pairs = trips.groupBy("vehicle_type", "pu_location_id", "do_location_id").agg(F.count(F.lit(1)).alias("n"), F.sum(kg).alias("kg"))
     zones = read_table(spark, folder, "taxi_zones")
     named = lambda zone, borough: zones.select(F.col("zone_id").alias(zone), F.col("borough").alias(borough))
@@ -52,7 +52,7 @@ def trip_co2_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     100, so a month has a few thousand values to put in order, however many
     trips it has.
     """
-    trips = _enriched(spark, folder, "month_of_year", "trip_co2_kgs")
+    trips = enriched_columns(spark, folder, "month_of_year", "trip_co2_kgs")
     values = trips.groupBy("vehicle_type", F.col("month_of_year").cast("long").alias("month"), "trip_co2_kgs").agg(
         F.count("trip_co2_kgs").alias("times")
     )
@@ -119,7 +119,7 @@ def reversed_trips(spark: SparkSession, folder: str) -> DataFrame:
     grouping finds them without joining trips with trips.
     """
     same = ["vendor_id", "pickup_ts", "dropoff_ts", "pu_location_id", "do_location_id", "trip_distance"]
-    trips = _enriched(spark, folder, *same, "total_amount", "trip_co2_kgs", all_years=True)
+    trips = enriched_columns(spark, folder, *same, "total_amount", "trip_co2_kgs", all_years=True)
     negative = F.col("total_amount") < 0
     groups = trips.groupBy("vehicle_type", *same, F.abs("total_amount").alias("size")).agg(
         F.count(F.lit(1)).alias("n"),

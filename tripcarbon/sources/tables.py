@@ -78,9 +78,17 @@ class StageTables:
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
-    def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` under ``name``, dropping whatever the name held; returns the stored table."""
+    def replace(
+        self, name: str, df: DataFrame, partition_by: list[str] | None = None, bucket_by: tuple[int, str] | None = None
+    ) -> DataFrame:
+        """Write ``df`` under ``name``, dropping whatever the name held; returns the stored table.
+
+        ``bucket_by`` names a number of buckets and the column that decides a
+        row's bucket: later joins on that column leave the table's rows where they are.
+        """
         writer = df.write.mode("overwrite").format("parquet")
+        if bucket_by:
+            writer = writer.bucketBy(*bucket_by)
         if partition_by:
             # A renamed table would lose track of its partitions.
             writer.partitionBy(*partition_by).saveAsTable(self.qualified(name))
