@@ -10,7 +10,7 @@ from tripcarbon.operators.enrich import lookup_join
 from tripcarbon.operators.reports import largest_trip, period_means, zone_extremes
 from tripcarbon.plans import jobs
 from tripcarbon.plans.fleets import read_table
-from tripcarbon.sources.tables import new_stage_folder
+from tripcarbon.sources.tables import StageTables, new_stage_folder
 
 
 def deliver(spark, folder, *tables):
@@ -80,3 +80,54 @@ def test_means_of_equal_periods_tie(spark):
     trips = spark.createDataFrame(rows, "vehicle_type string, hour_of_day int, day_of_week int, week_of_year int, month_of_year int, trip_co2_kgs double")
     means = {r.period: r.mean_kg for r in period_means(trips, ["hour"]).orderBy(F.col("period")).collect()}
     assert means == {1: 0.15, 2: 0.15, 3: None}
+
+
+def test_results_of_enriched_trips_stay_when_the_run_fails(spark):
+    folder = new_stage_folder(spark, "results")
+    deliver(spark, folder, "yellow_tripdata", "green_tripdata")
+    lookup, green = read_table(spark, data_dir("sf0.001"), "vehicle_emissions"), F.col("vehicle_type") == "green_taxi"
+    lookup.where(~green).write.parquet(f"{folder}/vehicle_emissions.parquet")
+    stored = lambda: {(r.vehicle_type, r.test): (r.failures, r.passed) for r in StageTables.of_job(spark, "enriched-tests", folder).read("test_results").collect()}
+    with pytest.raises(AssertionError):
+        jobs.check_enriched_trips(spark, folder)
+    clean = {r.vehicle_type: r.rows_after for r in jobs.clean_counts(spark, folder).collect()}
+    assert len(stored()) == 4
+    assert stored()["green_taxi", "not_null_trip_co2_kgs"] == (clean["green_taxi"], False)
+    assert stored()["green_taxi", "accepted_values_week_of_year"] == (0, True)
+    lookup.where(green).write.mode("append").parquet(f"{folder}/vehicle_emissions.parquet")
+    assert sorted(map(tuple, jobs.check_enriched_trips(spark, folder).collect())) == sorted((*k, *v) for k, v in stored().items())
+    assert all(v == (0, True) for v in stored().values())
+
+
+def test_a_fleet_that_was_never_delivered_passes_its_tests(spark):
+    folder = new_stage_folder(spark, "results")
+    deliver(spark, folder, "yellow_tripdata", "vehicle_emissions")
+    assert [r.failures for r in jobs.check_enriched_trips(spark, folder).collect()] == [0] * 4
+
+
+def test_a_withdrawn_fleet_is_reported_no_more(spark):
+    folder = new_stage_folder(spark, "withdrawn")
+    deliver(spark, folder, "yellow_tripdata", "green_tripdata", "vehicle_emissions")
+    fleets = lambda: {r.vehicle_type for r in jobs.emissions_end_to_end(spark, folder).collect()}
+    assert fleets() == {"yellow_taxi", "green_taxi"}
+    # Moved aside, as a fleet's owner would.
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    store = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    assert store.rename(path(f"{folder}/green_tripdata.parquet"), path(f"{folder}/withdrawn"))
+    assert fleets() == {"yellow_taxi"}
+    stages = StageTables.of_job(spark, "end-to-end", folder)
+    assert not [n for n in ("trips", "clean", "transformed", "monthly") if stages.exists(f"green_{n}")]
+
+
+def test_row_counts_are_reported_and_replaced(spark):
+    folder = data_dir("sf0.001")
+    for _ in range(2):
+        trips = jobs.enrich_trips(spark, folder)
+        counts = StageTables.of_job(spark, "enrich", folder).read("enriched_rows")
+        expected = trips.groupBy("vehicle_type").count()
+        assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, expected.collect()))
+    stages, csv = StageTables.fresh(spark, "lookup-test"), new_stage_folder(spark, "csv")
+    lookup = read_table(spark, folder, "vehicle_emissions")
+    for rows in (3, 2):
+        lookup.limit(rows).write.mode("overwrite").option("header", True).csv(csv)
+        assert jobs.load_lookup(spark, csv, stages).count() == stages.read("lookup_rows").first()[0] == rows

@@ -43,7 +43,7 @@ from tripcarbon.plans.fleets import (
     read_lookup,
     read_table,
 )
-from tripcarbon.plans.pipeline import EmissionsPipeline, clean_summary, enriched_tests
+from tripcarbon.plans.pipeline import EmissionsPipeline, clean_summary, enriched_tests, log_rows
 from tripcarbon.plans.warehouse import warehouse_for
 from tripcarbon.sources.deliveries import read_monthly_files, read_monthly_range, schema_drift, stack_deliveries
 from tripcarbon.sources.lookup import read_lookup_csv
@@ -99,9 +99,13 @@ def enrich_trips_joined(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_enriched_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """Not-NULL CO2 and 0-52 week tests per fleet; fails the run when a test fails."""
-    wh = warehouse_for(spark, folder)
-    results = enriched_tests({f.vehicle_type: wh.enriched(f) for f in FLEETS}, spark)
+    """Not-NULL CO2 and 0-52 week tests per fleet; fails the run when a test fails.
+
+    The results of all tests are stored as ``test_results`` first, replacing those of an earlier run, so a
+    failed run can be looked into.
+    """
+    wh, stages = warehouse_for(spark, folder), StageTables.of_job(spark, "enriched-tests", folder)
+    results = stages.replace("test_results", enriched_tests({f.vehicle_type: wh.enriched(f) for f in FLEETS}, spark))
     quality.assert_passed(results, "enriched-table tests")
     return results
 
@@ -587,10 +591,15 @@ def co2_not_null_test(spark: SparkSession, folder: str, lookup: DataFrame) -> Da
     )
 
 
-def load_lookup(spark: SparkSession, csv_path: str) -> DataFrame:
-    """Read the lookup CSV with declared types into a ``vehicle_emissions`` table; returns the table."""
-    stages = StageTables.of_job(spark, "lookup", csv_path)
-    return stages.replace("vehicle_emissions", read_lookup_csv(spark, csv_path))
+def load_lookup(spark: SparkSession, csv_path: str, stages: StageTables | None = None) -> DataFrame:
+    """Read the lookup CSV with declared types into a ``vehicle_emissions`` table; returns the table.
+
+    Its number of rows is logged, and stored as ``lookup_rows``. A rerun with the same ``stages`` replaces both.
+    """
+    stages = stages or StageTables.of_job(spark, "lookup", csv_path)
+    table = stages.replace("vehicle_emissions", read_lookup_csv(spark, csv_path))
+    log_rows("vehicle_emissions", stages.replace("lookup_rows", quality.row_count(table)))
+    return table
 
 
 def scan_monthly(spark: SparkSession, folder: str, fleet: str = "yellow", year: int = 2024) -> DataFrame:
@@ -636,17 +645,22 @@ def fleet_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_monthly_files(
-    spark: SparkSession, folder: str, lookup: DataFrame, first_year: int = 2015, last_year: int = 2024
+    spark: SparkSession,
+    folder: str,
+    lookup: DataFrame,
+    first_year: int = 2015,
+    last_year: int = 2024,
+    stages: StageTables | None = None,
 ) -> DataFrame:
     """Load, clean, enrich and report from each fleet's monthly files; CO2 totals per fleet, year and month.
 
     ``folder`` holds ``{fleet}_tripdata_YYYY-MM.parquet`` for every month of
     the years; the run fails if one is missing. The stage tables, the counts
     (``run_summary``) and the report over all years (``report``) stay as
-    tables; a rerun replaces them.
+    tables; a rerun replaces them. By default they belong to ``folder``.
     """
     rules = CleaningRules(first_year=first_year, last_year=last_year)
-    pipeline = EmissionsPipeline(spark, StageTables.of_job(spark, "monthly-files", folder), rules)
+    pipeline = EmissionsPipeline(spark, stages or StageTables.of_job(spark, "monthly-files", folder), rules)
     raw = {f.name: read_monthly_range(spark, folder, f.name, first_year, last_year) for f in FLEETS}
     pipeline.stages.replace("report", pipeline.run(raw, lookup))
     return reports.totals_by_year(pipeline.enriched())

@@ -111,11 +111,22 @@ class StageTables:
     def replace_partition(self, name: str, df: DataFrame, **partition: int) -> DataFrame:
         """Put ``df`` in the place of one partition; the files of all others stay as they are.
 
-        ``df`` may only hold rows of that partition. If this stops half-way, doing it again completes it.
+        ``df`` may only hold rows of that partition. The new files are complete before the old ones go.
         """
-        values = ", ".join(f"`{column}` = {value:d}" for column, value in partition.items())
-        self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS PARTITION ({values})")
-        return self.append(name, df)
+        aligned = align_to_schema(df, self.read(name).schema)
+        if aligned.isEmpty():
+            values = ", ".join(f"`{column}` = {value:d}" for column, value in partition.items())
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS PARTITION ({values})")
+            return self.read(name)
+        mode = "spark.sql.sources.partitionOverwriteMode"
+        old = self.spark.conf.get(mode)
+        # Only then are other partitions left alone; inserting takes no such option itself.
+        self.spark.conf.set(mode, "dynamic")
+        try:
+            aligned.write.insertInto(self.qualified(name), overwrite=True)
+        finally:
+            self.spark.conf.set(mode, old)
+        return self.read(name)
 
     def drop(self, name: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
