@@ -18,11 +18,15 @@ TABLES = (
 )
 
 
-def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+def _connect(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    cur = con.execute(sql)
+    return con
+
+
+def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+    cur = _connect(folder).execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
 
@@ -57,11 +61,17 @@ def _key(row: tuple) -> tuple:
 
 def assert_same(spark_df, folder: str, sql: str) -> None:
     """Same column names and the same rows, order ignored; floats equal to 1e-9 relative."""
-    cols, want = duckdb_rows(folder, sql)
-    got = [tuple(_norm(v, 17) for v in r) for r in spark_df.collect()]
-    want = [tuple(_norm(v, 17) for v in r) for r in want]
+    con, names = _connect(folder), [f"c{i}" for i in range(len(spark_df.columns))]
+    rows = spark_df.toArrow()
+    con.register("rows_found", rows.rename_columns(names))
+    wanted = con.execute(f"CREATE TEMP TABLE rows_wanted AS {sql}").execute("SELECT * FROM rows_wanted LIMIT 0")
+    cols = [d[0] for d in wanted.description]
     assert [c.lower() for c in spark_df.columns] == [c.lower() for c in cols], (spark_df.columns, cols)
-    assert len(got) == len(want), f"{len(got)} rows vs {len(want)} expected"
+    # Only rows that aren't exactly equal are compared one by one.
+    without = lambda a, b: con.execute(f"SELECT * FROM {a} EXCEPT ALL SELECT * FROM {b}").fetchall()
+    got = [tuple(_norm(v, 17) for v in r) for r in without("rows_found", "rows_wanted")]
+    want = [tuple(_norm(v, 17) for v in r) for r in without("rows_wanted", "rows_found")]
+    assert len(got) == len(want), f"{len(got)} rows vs {len(want)} expected, beside equal ones"
     got.sort(key=_key)
     want.sort(key=_key)
     bad = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
