@@ -35,7 +35,7 @@ from tripcarbon.llm.spans import keyed
 SHINGLE_WORDS = 5
 PERCENT = 75
 LISTS, CHOSEN = 64, 4
-SPARE, FREQUENT = 16, 16
+SPARE = 16
 _U = np.uint64
 _FACTORS = mix(np.arange(1, LISTS * CHOSEN + 1, dtype=_U) * _U(0xA24BAED4963EE407)) | _U(1)
 
@@ -125,17 +125,20 @@ def _compared(pairs: DataFrame, contents: DataFrame) -> DataFrame:
     return both.select("a", "b", "n_a", "n_b", "found.common", "found.extra", "found.needs")
 
 
-def _without_frequent(beyond: DataFrame) -> DataFrame:
-    """Leave out shingles that many sets have beyond one head, such as those of a second common passage.
+def _rarest(beyond: DataFrame) -> DataFrame:
+    """Of what each set has beyond a head, the shingles that the fewest sets have there, as many as are needed.
 
-    Only sets that must share more than ``SPARE`` shingles, and have no more frequent ones than that, leave theirs
-    out: each similar set then still shares another.
+    Two similar sets share ``needs`` of these shingles, or ``SPARE + 1``. In an
+    order that is the same for both, the first one that they share is then
+    followed by all others in either set, so it is never among the last ones,
+    which are left out. As frequent shingles come last, such as those of a
+    second common passage, few sets meet that have only these in common.
     """
-    often = beyond.groupBy("head", "shingle").agg(F.count("*").alias("times")).where(F.col("times") > FREQUENT)
-    marked = beyond.join(often, ["head", "shingle"], "left")
-    found = F.count("times").over(Window.partitionBy("head", "set"))
-    left_out = F.col("times").isNotNull() & (F.col("needs") > SPARE) & (F.col("found") <= SPARE)
-    return marked.withColumn("found", found).where(~left_out).drop("times", "found")
+    often = beyond.groupBy("head", "shingle").agg(F.count("*").alias("times"))
+    of_set = Window.partitionBy("head", "set")
+    place = F.row_number().over(of_set.orderBy("times", "shingle"))
+    marked = beyond.join(often, ["head", "shingle"]).withColumns({"place": place, "found": F.count("*").over(of_set)})
+    return marked.where(F.col("place") <= F.col("found") - F.least("needs", F.lit(SPARE + 1)) + 1).drop("times", "place", "found")
 
 
 def _still_possible(stars: DataFrame, roots: DataFrame) -> DataFrame:
@@ -158,7 +161,7 @@ def _still_possible(stars: DataFrame, roots: DataFrame) -> DataFrame:
     enough, possible = (100 + PERCENT) * from_head >= at_least, (100 + PERCENT) * (from_head + beyond_head) >= at_least
     pair = (F.least("set_x", "set_y").alias("a"), F.greatest("set_x", "set_y").alias("b"))
     by_size = named(placed.where("apart"), "x").join(named(placed, "y"), "head").where(differ & enough).select(*pair)
-    beyond = _without_frequent(placed.withColumn("shingle", F.explode("extra")).drop("extra"))
+    beyond = _rarest(placed.withColumn("shingle", F.explode("extra")).drop("extra"))
     by_rest = named(beyond.where("apart"), "x").join(named(beyond, "y"), ["head", "shingle"]).where(differ & possible).select(*pair)
     return by_size.unionByName(by_rest).distinct()
 
