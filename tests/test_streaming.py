@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from edge_rows import edge_trips, lookup
 from pyspark.sql import functions as F
 
 from tripcarbon.operators.cleaning import clean_trips
 from tripcarbon.operators.columns import resolve_columns
 from tripcarbon.sources.tables import new_stage_folder
+from tripcarbon.streaming.hours import HourlyTotals
 from tripcarbon.streaming.trips import CleanTripStream, ingest_new_files
 
 
@@ -53,3 +56,22 @@ def test_clean_stream_equals_batch_cleaning_and_batches_rerun_idempotently(spark
     assert sum(monthly.values()) == len(want)
     ext = {(r.kind, r.role): r.period for r in stream.extremes().collect()}
     assert ext[("hour", "heaviest")] == 23 and ext[("month", "lightest")] == 5
+
+
+def test_late_trips_are_set_aside_and_hours_stay_final(spark):
+    schema = "tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, passenger_count long, trip_distance double, arrived date"
+    day = lambda d, h=0: dt.datetime(2024, 1, d, h, 30)
+    # Pickup and day of arrival. On the 5th, hours that ended by 05:30 on the 1st are closed: 72 hours before the latest pickup.
+    rows = [(day(1), 1), (day(4, 5), 4), (day(1), 4), (day(1), 5), (day(1, 5), 5), (day(1, 4), 5)]
+    rows = [(p, p, 1, 10.0, day(a).date()) for p, a in rows]
+    expected = {day(1): (2, 1), day(4, 5): (1, 0), day(1, 5): (1, 0), day(1, 4): (0, 1)}
+    landing, work = new_stage_folder(spark, "hours-landing"), new_stage_folder(spark, "hours-test")
+    for arrived in (1, 4, 5):
+        spark.createDataFrame([r for r in rows if r[4].day == arrived], schema).coalesce(1).write.parquet(f"{landing}/{arrived}")
+        for _ in range(2):
+            stream = HourlyTotals(spark, work, spark.createDataFrame([], schema).schema, lookup(spark), "yellow_taxi")
+            stream.run(f"{landing}/*/*.parquet")
+    found = {r.hour_start + dt.timedelta(minutes=30): r for r in stream.totals().collect()}
+    assert {h: (r.trips, r.late_trips) for h, r in found.items()} == expected
+    assert found[day(1, 4)].total_co2_kg is None and found[day(4, 5)].total_co2_kg > 0
+    assert stream.late_trips().count() == 2
