@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tripcarbon.llm.bpe import PATTERN, BytePairs, Encoder, Prefixes, encode_texts
 from tripcarbon.llm.debruijn import drop_repeated_passages
-from tripcarbon.llm.grammar import compress, decode_document, expand, read_token_file, write_token_file
+from tripcarbon.llm.grammar import WordTokens, compress, decode_document, expand, read_token_file, write_token_file
 from tripcarbon.llm.licences import recognise_licences
 from tripcarbon.llm.mixing import mix_sources, repeat_documents
 from tripcarbon.llm.ring import shard_rows
@@ -72,6 +72,17 @@ def test_token_file_round_trip(spark, documents, odd_rows):
     assert crc in {e[3] for e in expected if e[0] == first}
 
 
+def test_every_letter_before_a_mark_gives_the_tokenizers_ids():
+    from tokenizers import Tokenizer
+
+    text = vocabulary("word_bpe_49k.json").decode()
+    tokenizer, words = Tokenizer.from_str(text), WordTokens(text)
+    letters = [chr(c) for c in range(0x30000) if chr(c).isalpha()]
+    for at in range(0, len(letters), 5000):
+        line = " ".join(f"a{c}{mark}" for c in letters[at : at + 5000] for mark in ".,")
+        assert np.frombuffer(words.encode(line.encode()), "<u4").tolist() == tokenizer.encode(line, add_special_tokens=False).ids
+
+
 def test_frequent_pairs_become_rules_and_expand_back():
     ids = np.array([5, 6, 7, 5, 6, 7, 5, 6, 8] * 200 + [3] * 501, np.int64)
     made = compress(ids, np.array([900, len(ids)]))

@@ -59,8 +59,8 @@ class WordTokens(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
-        if text[-1] in ".," and text[-2:-1].isalpha():
-            # Letters never share a token with a mark after them; so the word is often known without its mark.
+        if text[-1] in ".," and text[-2:-1].isascii() and text[-2:-1].isalpha():
+            # These letters never share a token with a mark after them; so the word is often known without its mark.
             packed = self[word[:-1]] + self[word[-1:]]
         else:
             packed = np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
