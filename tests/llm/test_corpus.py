@@ -144,6 +144,12 @@ def test_mix_meets_its_targets(documents, odd_rows):
     assert mix_sources(documents([])).count() == 0
 
 
+def test_empty_texts_are_repeated_no_more_than_others(documents):
+    rows = [(i, "" if i % 2 else "word", "a") for i in range(60)] + [(100 + i, "word " * 50, "b") for i in range(100)]
+    repeats = {r.repeats for r in mix_sources(documents(rows)).where("doc_id < 60").collect()}
+    assert repeats == {3}
+
+
 def test_top_matches_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = [(i, [float(x) for x in rng.integers(-2, 3, 6) / 2]) for i in range(300)]

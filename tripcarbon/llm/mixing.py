@@ -103,7 +103,9 @@ def mix_sources(
     joined = rows.join(plan, F.col("source").eqNullSafe(F.col("s")) & (F.col("slice") == F.col("at")))
     split = (F.col("slice_start") < F.col("part")) & (F.col("part") < F.col("slice_end"))
     columns = ("doc_id", "row", "size", "source_size", "target")
-    sure = joined.where(~split).select(*columns, (F.col("whole") + (F.col("slice_end") <= F.col("part")).cast("long")).alias("repeats"))
+    # Where nothing is left to take in part, empty texts at the start are taken no more often than others.
+    once_more = (F.col("part") > 0) & (F.col("slice_end") <= F.col("part"))
+    sure = joined.where(~split).select(*columns, (F.col("whole") + once_more.cast("long")).alias("repeats"))
     running = F.sum("size").over(Window.partitionBy("source").orderBy("order", "row", "doc_id").rowsBetween(Window.unboundedPreceding, 0))
     middle = F.col("slice_start") + running - F.col("size") / 2
     edge = joined.where(split).withColumn("extra", (middle <= F.col("part")).cast("long"))
