@@ -22,12 +22,16 @@ without expanding what comes before it.
 from __future__ import annotations
 
 import functools
+import json
 import os
 import zlib
 from collections.abc import Iterator
+from struct import pack
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,28 +46,51 @@ FILE_SCHEMA = (
 )
 
 
+# Words that Unicode versions agree on: printable ASCII and Latin letters.
+LATIN = regex.compile(r"[\x21-\x7e\u00c0-\u024f]+")
+# Byte-level vocabularies write bytes as letters: printable ones as in Latin-1, the others from U+0100 on.
+BYTE_LETTERS = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
+
+
 class WordTokens(dict):
     """Packed ids by word, tokenised when first met.
 
     For tokenizers that never join text across white space: the ids of a text
-    are then those of its words, one after the other.
+    are then those of its words, one after the other. If the tokenizer's file
+    names one pattern that cuts words into pieces, Latin words that no
+    normaliser changes are put together from the ids of these, which are far
+    fewer than the words.
     """
 
-    def __init__(self, tokenizer: str, remember: int = 300_000):
+    def __init__(self, tokenizer: str, remember: int = 800_000):
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self._tokenizer, self._remember = Tokenizer.from_str(tokenizer), remember
-        self._tokenizer.encode_special_tokens = True
+        self._whole, self._remember = Tokenizer.from_str(tokenizer), remember
+        self._whole.encode_special_tokens = True
+        self._model, self._cut = self._whole.model, None
+        match json.loads(tokenizer).get("pre_tokenizer"):
+            case {
+                "pretokenizers": [
+                    {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+                    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+                ]
+            }:
+                self._cut = regex.compile(pattern).findall
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
-        if text[-1] in ".," and text[-2:-1].isascii() and text[-2:-1].isalpha():
-            # These letters never share a token with a mark after them; so the word is often known without its mark.
-            packed = self[word[:-1]] + self[word[-1:]]
+        if self._cut and LATIN.fullmatch(text) and text == text.lower() and is_normalized("NFC", text):
+            pieces = self._cut(text)
+            if len(pieces) > 1:
+                packed = b"".join([self[piece.encode()] for piece in pieces])
+            else:
+                ids = [t.id for t in self._model.tokenize(word.decode("latin-1").translate(BYTE_LETTERS))]
+                packed = pack(f"<{len(ids)}I", *ids)
         else:
-            packed = np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            ids = self._whole.encode(text, add_special_tokens=False).ids
+            packed = pack(f"<{len(ids)}I", *ids)
         if len(self) >= self._remember:
             self.clear()
         if len(word) <= 64:
@@ -80,7 +107,7 @@ def _word_tokens(tokenizer: str) -> WordTokens:
 
 
 def compress(ids: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray | int]:
-    """Replace frequent pairs until no pair is frequent; ``ends`` are the documents' ends."""
+    """Replace frequent pairs until a pass replaces less than 0.5 % of the symbols; ``ends`` are the documents' ends."""
     first = int(ids.max(initial=0)) + 1
     symbols, ends, rules = ids.astype(np.int64), ends.astype(np.int64), np.zeros((0, 2), np.int64)
     while len(symbols) > 1:
