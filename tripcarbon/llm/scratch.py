@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripcarbon.sources.tables import new_stage_folder
@@ -14,6 +17,34 @@ def few_rows_at_once(spark: SparkSession, rows: int = 1000) -> None:
         spark.conf.set(name, str(rows))
 
 
+@contextmanager
+def filters_before_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within this, shuffled joins first drop rows by a Bloom filter of the other side's keys, also on small tables.
+
+    Spark adds the filter where the other side is read with a comparison in its
+    ``where``. The filter takes 8 MB at most; with far more keys than 10
+    million it lets most rows pass, and the join still decides on each.
+    """
+    bits = 2**26
+    prefix = "spark.sql.optimizer.runtime.bloomFilter."
+    wanted = {
+        "enabled": "true",
+        "applicationSideScanSizeThreshold": "0",
+        "creationSideThreshold": "1t",
+        "expectedNumItems": "4000000",
+        "numBits": str(bits),
+        "maxNumBits": str(bits),
+    }
+    before = {name: spark.conf.get(prefix + name) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(prefix + name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(prefix + name, value)
+
+
 class Scratch:
     """Named tables below a fresh folder under ``spark.checkpoint.dir``.
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tripcarbon.llm.components import connected
 from tripcarbon.llm.hashing import Runs, mix, word_hashes
-from tripcarbon.llm.scratch import Scratch
+from tripcarbon.llm.scratch import Scratch, filters_before_shuffles
 from tripcarbon.llm.spans import keyed
 
 SHINGLE_WORDS = 5
@@ -88,20 +88,19 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict(columns | {"set": pa.array(names, pa.int64()), "keys": lists})
 
 
-def _packed(text: pa.Array) -> pa.Array:
-    return pa.array([shingles(t).tobytes() for t in text.to_pylist()], pa.binary())
-
-
 def _compare(a: pa.Array, b: pa.Array) -> pa.Array:
-    """How many shingles two packed sets share, and those of ``b`` that a set similar to it may share beyond ``a``.
+    """How many shingles two texts share, and those of ``b`` that a text similar to it may share beyond ``a``.
 
     A set similar to ``b`` has three quarters of it. What it doesn't get from
     ``a`` it must share of the rest; then it shares ``SPARE + 1`` of the first few, or all that it needs.
     ``needs``: how many it must share at least.
     """
     common, extra, needs = [], [], []
-    for x, y in zip(a, b, strict=True):
-        x, y = np.frombuffer(x.as_buffer(), _U), np.frombuffer(y.as_buffer(), _U)
+    last, x = None, np.zeros(0, _U)
+    for head, text in zip(a.to_pylist(), b.to_pylist(), strict=True):
+        if head != last:
+            last, x = head, shingles(head)
+        y = shingles(text)
         rest = y[~np.isin(y, x, assume_unique=True)]
         common.append(len(y) - len(rest))
         needed = max(1, -(-PERCENT * len(y) // 100) - common[-1])
@@ -118,9 +117,12 @@ def _similar(common: str, n_a: str, n_b: str) -> Column:
 
 
 def _compared(pairs: DataFrame, contents: DataFrame) -> DataFrame:
-    """Pairs (a, b) with their sizes and what ``_compare`` finds."""
-    side = lambda c: contents.select(F.col("set").alias(c), F.col("n").alias(f"n_{c}"), F.col("packed").alias(f"set_{c}"))
-    compare = F.arrow_udf(_compare, "struct<common long, extra array<long>, needs long>")("set_a", "set_b")
+    """Pairs (a, b) with their sizes and what ``_compare`` finds.
+
+    Texts travel instead of their shingles, which take more bytes and don't compress.
+    """
+    side = lambda c: contents.select(F.col("set").alias(c), F.col("n").alias(f"n_{c}"), F.col("text").alias(f"text_{c}"))
+    compare = F.arrow_udf(_compare, "struct<common long, extra array<long>, needs long>")("text_a", "text_b")
     both = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("found", compare)
     return both.select("a", "b", "n_a", "n_b", "found.common", "found.extra", "found.needs")
 
@@ -172,8 +174,11 @@ def _grouped(keys: DataFrame, scratch: Scratch) -> DataFrame:
     sets = scratch.keep(texts.mapInArrow(_sets, "doc long, row long, n long, set long, keys array<long>"), "sets")
 
     entries = sets.select(F.explode("keys").alias("key"), "set")
-    shared = entries.groupBy("key").agg(F.min("set").alias("a"), F.max("set").alias("b")).where("a < b").select("key")
-    lists = scratch.keep(entries.join(scratch.keep(shared, "shared"), "key").distinct(), "lists")
+    shared = entries.groupBy("key").agg(F.min("set").alias("a"), F.max("set").alias("b")).where("a < b")
+    shared = scratch.keep(shared, "shared").where("a < b").select("key")
+    # Most keys are on one list only, and most texts are like no other: these needn't be shuffled.
+    with filters_before_shuffles(scratch.spark):
+        lists = scratch.keep(entries.join(shared, "key").distinct(), "lists")
     # The head of a list is the set that meets most others on its lists: of a group of copies, the original.
     lengths = scratch.keep(lists.groupBy("key").agg(F.count("*").alias("length")), "lengths")
     met = scratch.keep(lists.join(lengths, "key").groupBy("set").agg(F.sum("length").alias("met")), "met")
@@ -182,9 +187,10 @@ def _grouped(keys: DataFrame, scratch: Scratch) -> DataFrame:
 
     one = sets.join(met, "set", "left_semi").groupBy("set").agg(F.min(F.struct("row", "n")).alias("one"))
     one = scratch.keep(one.select("set", "one.row", "one.n"), "one")
-    packed = F.arrow_udf(_packed, "binary")("text")
-    contents = texts.join(one, "row").dropDuplicates(["set"]).select("set", "n", "text")
-    contents = scratch.keep(contents.select("set", "n", packed.alias("packed")), "contents")
+    # Each set has one row here, but that row may come several times. Texts are dealt out by row for both steps.
+    contents = texts.join(one.where("n > 0"), "row").dropDuplicates(["row"]).select("set", "n", "text")
+    with filters_before_shuffles(scratch.spark):
+        contents = scratch.keep(contents, "contents")
 
     pairs = lists.join(heads, "key").where("a != set").select("a", F.col("set").alias("b")).distinct()
     stars = scratch.keep(_compared(pairs, contents), "stars")
