@@ -97,10 +97,11 @@ def _compare(a: pa.Array, b: pa.Array) -> pa.Array:
     """
     common, extra, needs = [], [], []
     last, x = None, np.zeros(0, _U)
-    for head, text in zip(a.to_pylist(), b.to_pylist(), strict=True):
-        if head != last:
-            last, x = head, shingles(head)
-        y = shingles(text)
+    # One pair at a time, as texts may be very long; pairs with one head often follow each other.
+    for head, text in zip(a, b, strict=True):
+        if (this := head.as_py()) != last:
+            last, x = this, shingles(this)
+        y = shingles(text.as_py())
         rest = y[~np.isin(y, x, assume_unique=True)]
         common.append(len(y) - len(rest))
         needed = max(1, -(-PERCENT * len(y) // 100) - common[-1])
