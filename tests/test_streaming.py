@@ -58,6 +58,16 @@ def test_clean_stream_equals_batch_cleaning_and_batches_rerun_idempotently(spark
     assert ext[("hour", "heaviest")] == 23 and ext[("month", "lightest")] == 5
 
 
+def test_a_delivery_of_many_files_is_cleaned_in_one_batch(spark):
+    trips = edge_trips(spark)
+    landing, work = new_stage_folder(spark, "landing-test"), new_stage_folder(spark, "stream-test")
+    stream = CleanTripStream(spark, work, trips.schema, lookup(spark), "yellow_taxi")
+    trips.repartition(4).write.parquet(f"{landing}/a")
+    stream.run(f"{landing}/*/*.parquet")
+    assert {r.batch for r in spark.read.parquet(stream.periods_path).select("batch").collect()} == {0}
+    assert stream.clean_table().count() == clean_trips(trips, resolve_columns(trips)).count()
+
+
 def test_late_trips_are_set_aside_and_hours_stay_final(spark):
     schema = "tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, passenger_count long, trip_distance double, arrived date"
     day = lambda d, h=0: dt.datetime(2024, 1, d, h, 30)

@@ -10,7 +10,7 @@
   equal to cleaning everything received so far. The clean table itself is
   the record of trips already seen: each micro-batch keeps the rows that
   pass the cleaning rules, drops repeats inside the batch, and drops rows
-  already stored by earlier batches (a broadcastable semi-join probe, see
+  already stored by earlier batches (found by a hash of the whole row, see
   ``tripcarbon.operators.merge``). The rows a batch adds are written to the
   table's ``batch=<id>/pickup_ym=<yyyymm>`` folders, replacing them, and
   only folders of earlier batches and of the months the batch touches are
@@ -21,7 +21,7 @@
   clean trips.
 
   After writing its rows, the batch also writes small per-batch partial
-  aggregates (CO2 sum, count and trips per month and per report period),
+  aggregates (CO2 sum, count and trips per report period, months among them),
   so monthly totals and the heaviest and lightest periods are kept up to
   date by summing a few rows per batch, never by rescanning the trips.
 """
@@ -33,10 +33,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from tripcarbon.operators.cleaning import DEFAULT_RULES, CleaningRules, apply_rules
+from tripcarbon.operators.cleaning import DEFAULT_RULES, CleaningRules, apply_rules, dedupe_rows
 from tripcarbon.operators.columns import resolve_columns
 from tripcarbon.operators.enrich import add_trip_measures, lookup_factor
-from tripcarbon.operators.merge import rows_not_in
+from tripcarbon.operators.merge import ROW_HASH, hashed_rows_not_in, with_row_hash
 from tripcarbon.operators.reports import EXACT_KG, PERIOD_COLUMNS, extremes_long, mean_of
 
 
@@ -72,8 +72,8 @@ def ingest_new_files(
 class CleanTripStream:
     """Clean trips, monthly totals and period extremes of one fleet, kept up to date from a landing folder.
 
-    ``folder`` (on shared storage) holds ``clean/``, ``monthly/``,
-    ``periods/`` and the stream checkpoint.
+    ``folder`` (on shared storage) holds ``clean/``, ``periods/`` and the
+    stream checkpoint.
     """
 
     def __init__(
@@ -98,10 +98,6 @@ class CleanTripStream:
     def clean_path(self) -> str:
         return f"{self.folder}/clean"
 
-    @property
-    def monthly_path(self) -> str:
-        return f"{self.folder}/monthly"
-
     @property
     def periods_path(self) -> str:
         return f"{self.folder}/periods"
@@ -131,31 +127,27 @@ class CleanTripStream:
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         cols = resolve_columns(batch, "landed file")
         ym = (F.year(cols.pickup) * 100 + F.month(cols.pickup)).cast("int")
-        passing = apply_rules(batch, cols, self.rules).persist()
-        try:
-            # The calendar months a batch touches: at most a few dozen values.
-            months = [r[0] for r in passing.select(ym).distinct().collect()]
-            stored = self._stored_before(batch_id, months)
-            added = passing.distinct() if stored is None else rows_not_in(stored, passing)
-            (
-                added.withColumns({"batch": F.lit(batch_id).cast("long"), "pickup_ym": ym})
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch", "pickup_ym")
-                .parquet(self.clean_path)
-            )
-        finally:
-            passing.unpersist()
+        passing = apply_rules(batch, cols, self.rules)
+        # The calendar months a batch touches: at most a few dozen values.
+        months = [r[0] for r in passing.select(ym).distinct().collect()]
+        stored = self._stored_before(batch_id, months)
+        if stored is None or stored.isEmpty():
+            added = dedupe_rows(passing)
+        else:
+            partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            added = hashed_rows_not_in(with_row_hash(stored), with_row_hash(passing), partitions).drop(ROW_HASH)
+        (
+            added.withColumns({"batch": F.lit(batch_id).cast("long"), "pickup_ym": ym})
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch", "pickup_ym")
+            .parquet(self.clean_path)
+        )
 
         fresh = self._batch_rows(batch_id)
         trips = add_trip_measures(
             fresh, cols, lookup_factor(self.lookup, self.vehicle_type), self.vehicle_type, self.week_base
         )
-        monthly = trips.groupBy(F.col("month_of_year").alias("month")).agg(
-            F.count(F.lit(1)).alias("trips"),
-            F.sum(F.col("trip_co2_kgs").cast(EXACT_KG)).alias("co2_sum"),
-        )
-        monthly.write.mode("overwrite").parquet(f"{self.monthly_path}/batch={batch_id}")
         args = ", ".join(f"'{k}', {c}" for k, c in PERIOD_COLUMNS.items())
         periods = (
             trips.select("trip_co2_kgs", F.expr(f"stack({len(PERIOD_COLUMNS)}, {args}) AS (kind, period)"))
@@ -178,8 +170,12 @@ class CleanTripStream:
             raise
         return rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
 
-    def run(self, landing_dir: str, files_per_batch: int | None = 1) -> None:
-        """Process every file landed since the last run, then stop."""
+    def run(self, landing_dir: str, files_per_batch: int | None = None) -> None:
+        """Process every file landed since the last run, then stop.
+
+        They make one batch unless ``files_per_batch`` is given: a batch has
+        fixed costs, and a large delivery comes in many files.
+        """
         reader = self.spark.readStream.schema(self.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -205,9 +201,9 @@ class CleanTripStream:
 
     def monthly_totals(self) -> DataFrame:
         """Per pickup month: distinct clean ``trips`` and their ``total_co2_kg``."""
-        inc = self.spark.read.parquet(self.monthly_path)
-        return inc.groupBy("month").agg(
-            F.sum("trips").cast("long").alias("trips"), F.sum("co2_sum").cast("double").alias("total_co2_kg")
+        months = self.spark.read.parquet(self.periods_path).where(F.col("kind") == "month")
+        return months.groupBy(F.col("period").alias("month")).agg(
+            F.sum("n").cast("long").alias("trips"), F.sum("co2_sum").cast("double").alias("total_co2_kg")
         )
 
     def period_means(self) -> DataFrame:
