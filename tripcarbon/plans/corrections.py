@@ -37,9 +37,12 @@ def _enriched(clean: DataFrame, fleet: Fleet, lookup: DataFrame) -> DataFrame:
 def build_by_month(stages: StageTables, fleet: Fleet, trips: DataFrame, lookup: DataFrame) -> None:
     """Write the fleet's raw, clean and enriched tables, stored by pickup month."""
     raw, clean, enriched = _names(fleet)
-    store = lambda name, df: stages.replace(name, df.hint("rebalance", *MONTH_PARTITIONS), partition_by=list(MONTH_PARTITIONS))
-    stored = store(raw, with_month_partitions(trips, resolve_columns(trips, fleet.name).pickup))
-    store(enriched, _enriched(store(clean, _cleaned(stored, fleet)), fleet, lookup))
+    store = lambda name, df: stages.replace(name, df, partition_by=list(MONTH_PARTITIONS))
+    by_month = lambda df: df.hint("rebalance", *MONTH_PARTITIONS)
+    stored = store(raw, by_month(with_month_partitions(trips, resolve_columns(trips, fleet.name).pickup)))
+    stored = store(clean, by_month(_cleaned(stored, fleet)))
+    # Clean trips are read month by month, so their enriched ones are in order already.
+    store(enriched, _enriched(stored, fleet, lookup))
 
 
 def replace_month(stages: StageTables, fleet: Fleet, correction: DataFrame, lookup: DataFrame, year: int, month: int) -> None:
