@@ -116,8 +116,14 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray | int]:
         inside[ends[(ends > 0) & (ends < len(symbols))] - 1] = False
         # Rough counts by hash first, so that only pairs that may be frequent are sorted.
         slot = ((pairs * 0x2545F4914F6CDD1D) >> 44) & 0xFFFFF
-        maybe = np.flatnonzero((np.bincount(slot[inside], minlength=1 << 20) >= LEAST_PAIRS)[slot] & inside)
-        found, which, counts = np.unique(pairs[maybe], return_inverse=True, return_counts=True)
+        rough = np.bincount(slot[inside], minlength=1 << 20)
+        # Rough counts are never too low: if enough pairs reach ``least``, no pair below it is among the most frequent.
+        likely = int(np.sort(rough[rough >= LEAST_PAIRS])[-RULES_A_PASS:].min(initial=len(pairs)) * 0.9)
+        for least in (max(LEAST_PAIRS, likely), LEAST_PAIRS):
+            maybe = np.flatnonzero((rough >= least)[slot] & inside)
+            found, which, counts = np.unique(pairs[maybe], return_inverse=True, return_counts=True)
+            if least == LEAST_PAIRS or np.count_nonzero(counts >= least) >= RULES_A_PASS:
+                break
         taken = np.sort(np.argsort(-counts, kind="stable")[:RULES_A_PASS])
         taken = taken[counts[taken] >= LEAST_PAIRS]
         if not len(taken):
