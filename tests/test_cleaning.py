@@ -7,6 +7,7 @@ from edge_rows import edge_trips
 from pyspark.sql import functions as F
 
 from tripcarbon.operators.cleaning import (
+    SLICES,
     CleaningRules,
     clean_trips,
     dedupe_rows,
@@ -111,3 +112,15 @@ def test_distinct_estimate_counts_nan_and_signed_zero_copies_once(spark):
     r = approx_distinct_rows(df).first()
     assert r.raw_rows == 5
     assert r.distinct_estimate == dedupe_rows(df).count() == 3
+
+
+def test_a_task_holds_one_slice_of_the_rows_while_repeats_are_removed(spark):
+    once = [(n, float(n), "a") for n in range(200)] + [(1, float("nan"), None), (2, 0.0, None)]
+    df = spark.createDataFrame([*once, *once[::3], (1, float("nan"), None), (2, -0.0, None)], "id long, miles double, flag string")
+    found = dedupe_rows(df)
+    assert found.count() == len(once)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # Each slice is picked out of the rows before any of them are collected.
+    slices = plan.split("Exchange hashpartitioning")[1:]
+    assert len(slices) == SLICES > 1
+    assert all(0 <= part.find("HashAggregate") < part.find("xxhash64") for part in slices)
