@@ -11,7 +11,7 @@ from tripcarbon.operators.cleaning import clean_trips
 from tripcarbon.operators.columns import resolve_columns
 from tripcarbon.sources.tables import new_stage_folder
 from tripcarbon.streaming.hours import HourlyTotals
-from tripcarbon.streaming.trips import CleanTripStream, ingest_new_files
+from tripcarbon.streaming.trips import CleanTripStream, ingest_new_files, period_sums
 
 
 def _land(trips, folder, name, cond):
@@ -68,6 +68,16 @@ def test_a_delivery_of_many_files_is_cleaned_in_one_batch(spark):
     assert stream.clean_table().count() == clean_trips(trips, resolve_columns(trips)).count()
 
 
+def test_trips_are_added_up_before_they_are_listed_by_kind_of_period(spark):
+    # Made-up trips: hour, weekday, week and month of the pickup, and kilograms.
+    rows = [(1, 2, 3, 4, 0.5), (1, 2, 3, 4, 0.25), (1, 6, 3, 4, None)]
+    sums = period_sums(spark.createDataFrame(rows, "hour_of_day long, day_of_week long, week_of_year long, month_of_year long, trip_co2_kgs double"))
+    found = {(r.kind, r.period): (r.n, r.co2_count, float(r.co2_sum or 0)) for r in sums.collect()}
+    assert found == {("hour", 1): (3, 2, 0.75), ("week", 3): (3, 2, 0.75), ("month", 4): (3, 2, 0.75), ("day", 2): (2, 2, 0.75), ("day", 6): (1, 0, 0)}
+    plan = sums._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan[max(plan.find("Generate"), plan.find("Expand")) :]
+
+
 def test_late_trips_are_set_aside_and_hours_stay_final(spark):
     schema = "tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, passenger_count long, trip_distance double, arrived date"
     day = lambda d, h=0: dt.datetime(2024, 1, d, h, 30)

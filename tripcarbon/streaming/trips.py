@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from tripcarbon.operators.cleaning import DEFAULT_RULES, CleaningRules, apply_rules, dedupe_rows
+from tripcarbon.operators.cleaning import DEFAULT_RULES, CleaningRules, apply_rules
 from tripcarbon.operators.columns import resolve_columns
 from tripcarbon.operators.enrich import add_trip_measures, lookup_factor
 from tripcarbon.operators.merge import ROW_HASH, hashed_rows_not_in, with_row_hash
@@ -69,6 +69,21 @@ def ingest_new_files(
     return spark.read.schema(schema).parquet(table_path)
 
 
+def period_sums(trips: DataFrame) -> DataFrame:
+    """Trips, CO2 values and their exact sum per report kind and period.
+
+    Trips are added up by all periods at once, and only these few groups are expanded to one row per kind.
+    """
+    groups = trips.groupBy(*PERIOD_COLUMNS.values()).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count("trip_co2_kgs").alias("co2_count"),
+        F.sum(F.col("trip_co2_kgs").cast(EXACT_KG)).alias("co2_sum"),
+    )
+    args = ", ".join(f"'{k}', {c}" for k, c in PERIOD_COLUMNS.items())
+    rows = groups.select("n", "co2_count", "co2_sum", F.expr(f"stack({len(PERIOD_COLUMNS)}, {args}) AS (kind, period)"))
+    return rows.groupBy("kind", "period").agg(*[F.sum(c).alias(c) for c in ("n", "co2_count", "co2_sum")])
+
+
 class CleanTripStream:
     """Clean trips, monthly totals and period extremes of one fleet, kept up to date from a landing folder.
 
@@ -132,7 +147,8 @@ class CleanTripStream:
         months = [r[0] for r in passing.select(ym).distinct().collect()]
         stored = self._stored_before(batch_id, months)
         if stored is None or stored.isEmpty():
-            added = dedupe_rows(passing)
+            # A month may come as one file, which one task reads: dealt out first, its rows are compared by all.
+            added = with_row_hash(passing).repartition(ROW_HASH).distinct().drop(ROW_HASH)
         else:
             partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             added = hashed_rows_not_in(with_row_hash(stored), with_row_hash(passing), partitions).drop(ROW_HASH)
@@ -148,17 +164,7 @@ class CleanTripStream:
         trips = add_trip_measures(
             fresh, cols, lookup_factor(self.lookup, self.vehicle_type), self.vehicle_type, self.week_base
         )
-        args = ", ".join(f"'{k}', {c}" for k, c in PERIOD_COLUMNS.items())
-        periods = (
-            trips.select("trip_co2_kgs", F.expr(f"stack({len(PERIOD_COLUMNS)}, {args}) AS (kind, period)"))
-            .groupBy("kind", "period")
-            .agg(
-                F.count(F.lit(1)).alias("n"),
-                F.count("trip_co2_kgs").alias("co2_count"),
-                F.sum(F.col("trip_co2_kgs").cast(EXACT_KG)).alias("co2_sum"),
-            )
-        )
-        periods.write.mode("overwrite").parquet(f"{self.periods_path}/batch={batch_id}")
+        period_sums(trips).write.mode("overwrite").parquet(f"{self.periods_path}/batch={batch_id}")
 
     def _batch_rows(self, batch_id: int) -> DataFrame:
         """The clean rows batch ``batch_id`` added (empty when it added none)."""
