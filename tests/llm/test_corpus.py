@@ -365,3 +365,11 @@ def test_appends_and_edits_equal_encoding_anew(pairs):
     assert grown.tokens() == Prefixes(pairs, text).tokens()
     grown.edit(5, 8, b"XY")
     assert grown.tokens() == Prefixes(pairs, text[:5] + b"XY" + text[8:]).tokens()
+
+
+def test_remembered_words_take_bounded_memory():
+    words = WordTokens(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text())
+    # Made-up words, all different.
+    for start in range(0, 500_000, 50_000):
+        words.encode(" ".join(map(str, range(start, start + 50_000))).encode())
+        assert len(words) <= 400_000

@@ -62,7 +62,7 @@ class WordTokens(dict):
     fewer than the words.
     """
 
-    def __init__(self, tokenizer: str, remember: int = 800_000):
+    def __init__(self, tokenizer: str, remember: int = 400_000):
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
