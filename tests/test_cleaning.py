@@ -124,3 +124,11 @@ def test_a_task_holds_one_slice_of_the_rows_while_repeats_are_removed(spark):
     slices = plan.split("Exchange hashpartitioning")[1:]
     assert len(slices) == SLICES > 1
     assert all(0 <= part.find("HashAggregate") < part.find("xxhash64") for part in slices)
+
+
+def test_no_task_gathers_rows_of_several_slices(spark):
+    found = dedupe_rows(spark.range(1000).selectExpr("id", "id % 7 AS zone", "id / 2 AS miles", "'a' AS flag"))
+    held = found.select("id", F.pmod(F.xxhash64("id", "zone", "miles"), F.lit(SLICES)).alias("slice"), F.spark_partition_id().alias("task"))
+    by_task = held.groupBy("task").agg(F.countDistinct("slice").alias("slices"), F.count("id").alias("rows")).collect()
+    assert sum(r.rows for r in by_task) == 1000
+    assert {r.slices for r in by_task} == {1}
