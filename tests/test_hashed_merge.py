@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripcarbon.operators.cleaning import clean_trips
 from tripcarbon.operators.columns import resolve_columns
-from tripcarbon.operators.merge import create_hashed_table, hashed_rows_not_in, merge_new_rows, with_row_hash
+from tripcarbon.operators.merge import create_hashed_table, hashed_rows_not_in, merge_new_rows, shared_hashes, with_row_hash
 from tripcarbon.sources.tables import StageTables
 
 
@@ -42,3 +42,12 @@ def test_stored_rows_are_not_moved(spark):
         assert sorted(r.id for r in found.collect()) == list(range(100, 130))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_stored_rows_are_looked_up_by_their_hashes_alone(spark):
+    trips = lambda first, last: with_row_hash(spark.range(first, last).selectExpr("id", "id / 4 AS miles"))
+    found = shared_hashes(trips(0, 50), trips(40, 60).union(trips(40, 45)))
+    same(found, trips(40, 50).select("row_hash"))
+    plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    shuffled = [plan[n + 1] for n, line in enumerate(plan) if "Exchange" in line]
+    assert shuffled and not any("miles#" in line.split("AS row_hash")[-1] for line in shuffled)

@@ -56,6 +56,11 @@ def hashed_rows_not_in(existing: DataFrame, incoming: DataFrame, buckets: int) -
     return new.alias("n").join(seen.alias("s"), _same_hashed_row("n", "s", columns), "left_anti")
 
 
+def shared_hashes(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Each row hash that occurs in both tables once; only hashes are shuffled."""
+    return existing.select(ROW_HASH).join(incoming.select(ROW_HASH).hint("shuffle_hash"), ROW_HASH, "left_semi").distinct()
+
+
 def rows_not_in(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     """Distinct rows of ``incoming`` that equal no row of ``existing`` (same columns)."""
     columns = existing.columns

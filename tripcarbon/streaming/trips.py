@@ -36,8 +36,9 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from tripcarbon.operators.cleaning import DEFAULT_RULES, CleaningRules, apply_rules
 from tripcarbon.operators.columns import resolve_columns
 from tripcarbon.operators.enrich import add_trip_measures, lookup_factor
-from tripcarbon.operators.merge import ROW_HASH, hashed_rows_not_in, with_row_hash
+from tripcarbon.operators.merge import ROW_HASH, hashed_rows_not_in, shared_hashes, with_row_hash
 from tripcarbon.operators.reports import EXACT_KG, PERIOD_COLUMNS, extremes_long, mean_of
+from tripcarbon.sources.tables import unsorted_partitions
 
 
 def ingest_new_files(
@@ -146,19 +147,30 @@ class CleanTripStream:
         # The calendar months a batch touches: at most a few dozen values.
         months = [r[0] for r in passing.select(ym).distinct().collect()]
         stored = self._stored_before(batch_id, months)
+        hashed, shared = with_row_hash(passing), None
         if stored is None or stored.isEmpty():
             # A month may come as one file, which one task reads: dealt out first, its rows are compared by all.
-            added = with_row_hash(passing).repartition(ROW_HASH).distinct().drop(ROW_HASH)
+            added = hashed.repartition(ROW_HASH).distinct()
         else:
+            stored = with_row_hash(stored)
+            # Kept and counted first, so that Spark knows their size: few hashes go to the stored trips, not these to them.
+            shared = shared_hashes(stored, hashed).persist()
+            shared.count()
             partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            added = hashed_rows_not_in(with_row_hash(stored), with_row_hash(passing), partitions).drop(ROW_HASH)
-        (
-            added.withColumns({"batch": F.lit(batch_id).cast("long"), "pickup_ym": ym})
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch", "pickup_ym")
-            .parquet(self.clean_path)
-        )
+            added = hashed_rows_not_in(stored.join(shared, ROW_HASH, "left_semi"), hashed, partitions)
+        try:
+            with unsorted_partitions(added.sparkSession):
+                (
+                    added.drop(ROW_HASH)
+                    .withColumn("pickup_ym", ym)
+                    .write.mode("overwrite")
+                    .option("partitionOverwriteMode", "static")
+                    .partitionBy("pickup_ym")
+                    .parquet(f"{self.clean_path}/batch={batch_id}")
+                )
+        finally:
+            if shared is not None:
+                shared.unpersist()
 
         fresh = self._batch_rows(batch_id)
         trips = add_trip_measures(
