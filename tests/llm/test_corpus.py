@@ -83,6 +83,19 @@ def test_every_letter_before_a_mark_gives_the_tokenizers_ids():
         assert np.frombuffer(words.encode(line.encode()), "<u4").tolist() == tokenizer.encode(line, add_special_tokens=False).ids
 
 
+def test_words_met_first_stay_remembered_and_all_give_the_tokenizers_ids():
+    from tokenizers import Tokenizer
+
+    text = vocabulary("word_bpe_49k.json").decode()
+    tokenizer, words = Tokenizer.from_str(text), WordTokens(text, remember=40)
+    # Made-up words with marks and letters in all places.
+    parts = ["tree", "don't", "x's", "été", "équeê", "straße", "İz", "7b", "ﬁn", "Σας"]
+    line = " ".join(f"{before}{part}{after}" for part in parts for before in ("", "(", "'") for after in ("", ".", "'", "'s.", "$$$", "é!", "…,"))
+    assert np.frombuffer(words.encode(line.encode()), "<u4").tolist() == tokenizer.encode(line, add_special_tokens=False).ids
+    assert b"tree" in words
+    assert len(words) <= 40
+
+
 def test_frequent_pairs_become_rules_and_expand_back():
     ids = np.array([5, 6, 7, 5, 6, 7, 5, 6, 8] * 200 + [3] * 501, np.int64)
     made = compress(ids, np.array([900, len(ids)]))

@@ -26,6 +26,8 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import islice
+from operator import attrgetter
 from struct import pack
 from unicodedata import is_normalized
 
@@ -50,6 +52,9 @@ FILE_SCHEMA = (
 LATIN = regex.compile(r"[\x21-\x7e\u00c0-\u024f]+")
 # Byte-level vocabularies write bytes as letters: printable ones as in Latin-1, the others from U+0100 on.
 BYTE_LETTERS = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
+# A common pattern of pieces: with it, letters alone are one piece, and marks after the last letter are another.
+LETTERS_OR_MARKS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+MARKS = bytes(byte for byte in range(33, 127) if not chr(byte).isalnum())
 
 
 class WordTokens(dict):
@@ -60,6 +65,9 @@ class WordTokens(dict):
     names one pattern that cuts words into pieces, Latin words that no
     normaliser changes are put together from the ids of these, which are far
     fewer than the words.
+
+    At most ``remember`` words are kept. When they are reached, the half that
+    was met first stays, as frequent words are met early.
     """
 
     def __init__(self, tokenizer: str, remember: int = 400_000):
@@ -69,7 +77,7 @@ class WordTokens(dict):
 
         self._whole, self._remember = Tokenizer.from_str(tokenizer), remember
         self._whole.encode_special_tokens = True
-        self._model, self._cut = self._whole.model, None
+        self._model, self._cut, self._letters_apart = self._whole.model, None, False
         match json.loads(tokenizer).get("pre_tokenizer"):
             case {
                 "pretokenizers": [
@@ -77,22 +85,33 @@ class WordTokens(dict):
                     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
                 ]
             }:
-                self._cut = regex.compile(pattern).findall
-
-    def __missing__(self, word: bytes) -> bytes:
+                self._cut, self._letters_apart = regex.compile(pattern).findall, pattern == LETTERS_OR_MARKS
+
+    def _piece(self, letters: str) -> bytes:
+        ids = [*map(attrgetter("id"), self._model.tokenize(letters))]
+        return pack(f"<{len(ids)}I", *ids)
+
+    def _tokenise(self, word: bytes) -> bytes:
+        if self._letters_apart:
+            if word.isalpha():
+                return self._piece(word.decode())
+            if (core := word.rstrip(MARKS)) != word and core[-1:].isalpha():
+                return self[core] + self[word[len(core) :]]
         text = word.decode()
         if self._cut and LATIN.fullmatch(text) and text == text.lower() and is_normalized("NFC", text):
-            pieces = self._cut(text)
+            pieces = [text] if self._letters_apart and text.isalpha() else self._cut(text)
             if len(pieces) > 1:
-                packed = b"".join([self[piece.encode()] for piece in pieces])
-            else:
-                ids = [t.id for t in self._model.tokenize(word.decode("latin-1").translate(BYTE_LETTERS))]
-                packed = pack(f"<{len(ids)}I", *ids)
-        else:
-            ids = self._whole.encode(text, add_special_tokens=False).ids
-            packed = pack(f"<{len(ids)}I", *ids)
+                return b"".join([self[piece.encode()] for piece in pieces])
+            return self._piece(word.decode("latin-1").translate(BYTE_LETTERS))
+        ids = self._whole.encode(text, add_special_tokens=False).ids
+        return pack(f"<{len(ids)}I", *ids)
+
+    def __missing__(self, word: bytes) -> bytes:
+        packed = self._tokenise(word)
         if len(self) >= self._remember:
+            first = dict(islice(self.items(), self._remember // 2))
             self.clear()
+            self.update(first)
         if len(word) <= 64:
             self[word] = packed
         return packed
@@ -111,16 +130,20 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray | int]:
     first = int(ids.max(initial=0)) + 1
     symbols, ends, rules = ids.astype(np.int64), ends.astype(np.int64), np.zeros((0, 2), np.int64)
     while len(symbols) > 1:
-        pairs = (symbols[:-1] << 32) | symbols[1:]
-        inside = np.ones(len(pairs), bool)
-        inside[ends[(ends > 0) & (ends < len(symbols))] - 1] = False
+        pairs = symbols[:-1] << 32
+        pairs |= symbols[1:]
         # Rough counts by hash first, so that only pairs that may be frequent are sorted.
-        slot = ((pairs * 0x2545F4914F6CDD1D) >> 44) & 0xFFFFF
-        rough = np.bincount(slot[inside], minlength=1 << 20)
+        slot = pairs * 0x2545F4914F6CDD1D
+        slot >>= 45
+        slot &= 0x7FFFF
+        # Pairs across the end of a document share a slot of their own, which counts as empty.
+        slot[ends[(ends > 0) & (ends < len(symbols))] - 1] = 1 << 19
+        rough = np.bincount(slot, minlength=(1 << 19) + 1)
+        rough[-1] = 0
         # Rough counts are never too low: if enough pairs reach ``least``, no pair below it is among the most frequent.
         likely = int(np.sort(rough[rough >= LEAST_PAIRS])[-RULES_A_PASS:].min(initial=len(pairs)) * 0.9)
         for least in (max(LEAST_PAIRS, likely), LEAST_PAIRS):
-            maybe = np.flatnonzero((rough >= least)[slot] & inside)
+            maybe = np.flatnonzero((rough >= least)[slot])
             found, which, counts = np.unique(pairs[maybe], return_inverse=True, return_counts=True)
             if least == LEAST_PAIRS or np.count_nonzero(counts >= least) >= RULES_A_PASS:
                 break
@@ -141,7 +164,9 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray | int]:
         symbols[at] = first + len(rules) + rule
         rules = np.concatenate([rules, np.stack([found[taken] >> 32, found[taken] & 0xFFFFFFFF], axis=1)])
         ends -= np.searchsorted(at, ends)
-        symbols = np.delete(symbols, at + 1)
+        stays = np.ones(len(symbols), bool)
+        stays[at + 1] = False
+        symbols = symbols[stays]
     return {"first_rule": first, "rules": rules, "symbols": symbols, "doc_symbols": ends}
 
 
@@ -212,9 +237,13 @@ def write_token_file(
 def decode_documents(row: dict) -> Iterator[tuple[int, np.ndarray]]:
     """The documents of one block: id and token ids."""
     read = lambda name: np.frombuffer(row[name], "<u4").astype(np.int64)
-    ids = expand(row["first_rule"], read("rules").reshape(-1, 2), read("symbols")).astype("<u4")
-    lengths = np.concatenate([np.ones(row["first_rule"], np.int64), read("rule_lengths")])
-    at = np.concatenate([[0], np.cumsum(lengths[read("symbols")])])
+    first, rules, symbols = row["first_rule"], read("rules"), read("symbols")
+    lengths = np.concatenate([np.ones(first, np.int64), read("rule_lengths")])
+    at = np.concatenate([[0], np.cumsum(lengths[symbols])])
+    # Each rule is expanded once; its ids are then copied to wherever it stands.
+    known = np.concatenate([np.arange(first), expand(first, rules.reshape(-1, 2), rules)]).astype("<u4")
+    known_at = np.cumsum(lengths) - lengths
+    ids = known[np.repeat(known_at[symbols] - at[:-1], lengths[symbols]) + np.arange(at[-1])]
     ends = at[read("doc_symbols")]
     start = 0
     for doc, end in zip(np.frombuffer(row["doc_ids"], "<i8").tolist(), ends.tolist(), strict=True):
@@ -255,6 +284,7 @@ def read_token_file(token_file: DataFrame) -> DataFrame:
     in_part = Window.partitionBy("part").orderBy("block")
     places = places.withColumn("upto", F.sum("n_tokens").over(in_part)).join(parts, "part")
     places = places.select("part", "block", (F.col("before") + F.col("upto") - F.col("n_tokens")).alias("start"))
-    return token_file.join(places, ["part", "block"]).mapInArrow(
+    # Blocks are large and their places small: only these travel.
+    return token_file.join(F.broadcast(places), ["part", "block"]).mapInArrow(
         documents, "doc_id long, start long, n_tokens long, ids_crc32 long"
     )
